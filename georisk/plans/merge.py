@@ -92,45 +92,54 @@ def publishable(cells: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
 
 
 class GridStore:
-    """Versioned cell totals plus a ledger of merged deliveries, in one folder."""
+    """Versioned cell totals plus a ledger of merged deliveries, in one folder.
+
+    A version is `store/vNNNNNNNN/cells` (Parquet) plus its `LEDGER` file, written
+    after the cells; a version counts only once its ledger exists."""
 
     def __init__(self, spark: SparkSession, root: str, cfg: RiskConfig = DEFAULT):
         self.spark, self.root, self.cfg = spark, root.rstrip("/"), cfg
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.version, self.merged = self._load()
 
     def _version_dir(self, v: int) -> str:
         return f"{self.root}/store/v{v:08d}"
 
-    def latest(self) -> int:
-        """Newest version whose ledger was written completely, 0 when none."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/store")
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return 0
-        versions = sorted(
-            (int(s.getPath().getName()[1:]) for s in fs.listStatus(path) if s.getPath().getName().startswith("v")),
-            reverse=True,
-        )
-        for v in versions:
-            if is_complete(self.spark, f"{self._version_dir(v)}/ledger"):
-                return v
-        return 0
-
-    def cells(self, v: int, template: DataFrame) -> DataFrame:
-        if v == 0:
+    def _ledger_file(self, v: int):
+        return self._path(f"{self._version_dir(v)}/LEDGER")
+
+    def _load(self) -> tuple[int, set[str]]:
+        store = self._path(f"{self.root}/store")
+        if not self._fs.exists(store):
+            return 0, set()
+        names = [s.getPath().getName() for s in self._fs.listStatus(store)]
+        for v in sorted((int(n[1:]) for n in names if n.startswith("v")), reverse=True):
+            if self._fs.exists(self._ledger_file(v)):
+                stream = self._fs.open(self._ledger_file(v))
+                reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                    self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+                )
+                entries = set()
+                line = reader.readLine()
+                while line is not None:
+                    if line:
+                        entries.add(line)
+                    line = reader.readLine()
+                reader.close()
+                return v, entries
+        return 0, set()
+
+    def _write_ledger(self, v: int, merged: set[str]) -> None:
+        out = self._fs.create(self._ledger_file(v), True)
+        out.write(bytearray("\n".join(sorted(merged)) + "\n", "utf-8"))
+        out.close()
+
+    def cells(self, template: DataFrame) -> DataFrame:
+        if self.version == 0:
             return self.spark.createDataFrame([], template.drop("loaded_at").schema)
-        return self.spark.read.parquet(f"{self._version_dir(v)}/cells")
-
-    def ledger(self, v: int) -> set:
-        if v == 0:
-            return set()
-        rows = self.spark.read.parquet(f"{self._version_dir(v)}/ledger").collect()
-        return {r["delivery"] for r in rows}
-
-    def commit(self, v: int, cells: DataFrame, merged: set) -> None:
-        cells.write.mode("overwrite").parquet(f"{self._version_dir(v)}/cells")
-        ledger = self.spark.createDataFrame([(d,) for d in sorted(merged)], "delivery timestamp")
-        ledger.coalesce(1).write.mode("overwrite").parquet(f"{self._version_dir(v)}/ledger")
+        return self.spark.read.parquet(f"{self._version_dir(self.version)}/cells")
 
     @property
     def published(self) -> str:
@@ -138,14 +147,15 @@ class GridStore:
 
     def merge(self, totals: DataFrame, delivery) -> bool:
         """Merge one delivery's totals; False when it was merged before."""
-        v = self.latest()
-        merged = self.ledger(v)
-        if delivery in merged:
+        key = str(delivery)
+        if key in self.merged:
             return False
         delta = totals.filter(F.col("loaded_at") == F.lit(delivery)).drop("loaded_at")
-        new_cells = combine(self.cells(v, totals), delta)
-        self.commit(v + 1, new_cells, merged | {delivery})
-        stored = self.spark.read.parquet(f"{self._version_dir(v + 1)}/cells")
+        v = self.version + 1
+        combine(self.cells(totals), delta).write.mode("overwrite").parquet(f"{self._version_dir(v)}/cells")
+        self._write_ledger(v, self.merged | {key})
+        self.version, self.merged = v, self.merged | {key}
+        stored = self.spark.read.parquet(f"{self._version_dir(v)}/cells")
         write_parquet(publishable(stored, self.cfg), self.published)
         return True
 
@@ -158,6 +168,7 @@ def merge_deliveries(spark: SparkSession, raw: DataFrame, root: str, cfg: RiskCo
         delivery_totals(accident_rows(raw, cfg)).write.mode("overwrite").parquet(staged)
     totals = spark.read.parquet(staged)
     store = GridStore(spark, root, cfg)
+    # One row per delivery: its load time.
     deliveries = [r["loaded_at"] for r in raw.select("loaded_at").distinct().orderBy("loaded_at").collect()]
     for d in deliveries:
         store.merge(totals, d)

@@ -26,19 +26,29 @@ def start_csv_ingest(
     checkpoint_dir: str,
     output_dir: str,
     cfg: RiskConfig = DEFAULT,
-    files_per_batch: int = 1,
+    files_per_batch: int = 16,
 ) -> StreamingQuery:
     """Watch `watch_dir` (named `folder_name` in file names, e.g. `inbox`)."""
     landed = (
         spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
         .option("maxFilesPerTrigger", files_per_batch)
         .load(watch_dir)
         .select("path")
     )
     out = output_dir.rstrip("/")
+    jvm = spark.sparkContext._jvm
+    watched = jvm.org.apache.hadoop.fs.Path(watch_dir)
+    fs = watched.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    watched = fs.makeQualified(watched).toString().rstrip("/")
+
+    def directly_inside(path: str) -> bool:
+        rest = path[len(watched) + 1:] if path.startswith(watched + "/") else None
+        return rest is not None and "/" not in rest
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        paths = [r["path"] for r in batch.select("path").collect()]
+        # Paths of the files landed in this batch: one short string per file.
+        paths = [p for p in (r["path"] for r in batch.select("path").collect()) if directly_inside(p)]
         if not paths:
             return
         lines = read_lines(spark, paths, folder_name)
