@@ -48,12 +48,15 @@ def table_path(publish_dir: str) -> str:
 
 def _publisher(publish_dir: str, allowed_days: int):
     def publish(days: DataFrame, batch_id: int) -> None:
+        # The batch is read twice (stream progress, then every day): keep it once.
+        days = days.persist()
         progress = days.agg(F.max("_last_load").alias("_now"))
         closed = F.date_add(F.col("occur_date"), allowed_days).cast("timestamp_ntz") <= F.col("_now")
         out = days.crossJoin(F.broadcast(progress)).select(
             "occur_date", "accidents", "deaths", "late_rows", closed.alias("closed")
         )
         write_parquet(out, table_path(publish_dir))
+        days.unpersist()
 
     return publish
 

@@ -29,8 +29,11 @@ def grid_path(publish_dir: str) -> str:
 
 def _publisher(publish_dir: str, cfg: RiskConfig):
     def publish(cells: DataFrame, batch_id: int) -> None:
+        # The batch is read twice (worst cell, then every cell): keep it once.
+        cells = cells.persist()
         scored = score_cells(cells, cfg).withColumn("active_months_str", months_text(F.col("active_months")))
         write_parquet(with_centres(scored, cfg).select(*GRID_COLUMNS), grid_path(publish_dir))
+        cells.unpersist()
 
     return publish
 
