@@ -119,11 +119,19 @@ def months_text(months: Column) -> Column:
     return F.array_join(F.array_sort(months), ",")
 
 
+def finish_cells(cells: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Score aggregated cells and add month text and centres.
+
+    The worst cell is read from `cells` a second time; pass a written (staged) table
+    when `cells` is expensive, so the aggregation is not planned twice."""
+    scored = score_cells(cells, cfg)
+    scored = scored.withColumn("active_months_str", months_text(F.col("active_months"))).drop("active_months")
+    return with_centres(scored, cfg)
+
+
 def scored_cells(accidents: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """The scored grid keeping the integer cell indexes, for joins and neighbourhoods."""
-    cells = score_cells(aggregate_cells(accidents, cfg), cfg)
-    cells = cells.withColumn("active_months_str", months_text(F.col("active_months"))).drop("active_months")
-    return with_centres(cells, cfg)
+    return finish_cells(aggregate_cells(accidents, cfg), cfg)
 
 
 def risk_grid(accidents: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
@@ -134,14 +142,18 @@ def risk_grid(accidents: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
 def simple_grid(accidents: DataFrame, cfg: RiskConfig = DEFAULT, scope: Sequence[str] = ()) -> DataFrame:
     """A lighter grid (accidents, deaths, injuries, fatal count, raw and normalised score,
     band) per (scope, cell), each scope scored against its own worst cell."""
+    return with_centres(score_cells(simple_cells(accidents, cfg, scope), cfg, scope), cfg)
+
+
+def simple_cells(accidents: DataFrame, cfg: RiskConfig = DEFAULT, scope: Sequence[str] = ()) -> DataFrame:
+    """Unscored cells of the lighter grid, with their raw score."""
     cells = accidents.groupBy(*scope, *CELL_KEYS).agg(
         F.count(F.lit(1)).alias("total_accidents"),
         F.sum("deaths").cast("long").alias("total_deaths"),
         F.sum("injuries").cast("long").alias("total_injuries"),
         _count_when(F.col("severity") == FATAL_CLASS).alias("a1_fatal_count"),
     )
-    cells = cells.withColumn(
+    return cells.withColumn(
         "risk_score_raw",
         raw_score(F.col("total_deaths"), F.col("total_injuries"), F.col("total_accidents"), cfg),
     )
-    return with_centres(score_cells(cells, cfg, scope), cfg)

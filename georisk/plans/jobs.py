@@ -17,7 +17,7 @@ from georisk.operators import approx, clean, clusters, grid, hotspot_stats, mode
 from georisk.plans.build import publish
 from georisk.schemas import PUBLISHED
 from georisk.sources import delivery, sinks, tables
-from georisk.workspace import new_run_dir
+from georisk.workspace import new_run_dir, stage
 
 INBOX = "inbox"
 
@@ -31,11 +31,19 @@ def _accidents(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAULT) ->
 
 
 def _grid_cells(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    return grid.scored_cells(_accidents(spark, data_dir, cfg), cfg)
+    """The scored grid with cell indexes. The cell aggregates are staged once, so the
+    raw rows are scanned and shuffled once although scoring reads the cells twice."""
+    return grid.finish_cells(stage(grid.aggregate_cells(_accidents(spark, data_dir, cfg), cfg), "cells"), cfg)
 
 
 def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return grid.risk_grid(_accidents(spark, data_dir))
+    return _grid_cells(spark, data_dir).select(*grid.GRID_COLUMNS)
+
+
+def _simple_grid(spark: SparkSession, data_dir: str, cfg: RiskConfig, scope=(), accidents=None) -> DataFrame:
+    acc = _accidents(spark, data_dir, cfg) if accidents is None else accidents
+    cells = stage(grid.simple_cells(acc, cfg, scope), "cells")
+    return grid.with_centres(grid.score_cells(cells, cfg, scope), cfg)
 
 
 # Cleaning ------------------------------------------------------------------------
@@ -95,7 +103,7 @@ def risk_grid_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_grid_fine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk grid at 0.001 degree, scored within that grid."""
-    cells = grid.simple_grid(_accidents(spark, data_dir, FINE), FINE)
+    cells = _simple_grid(spark, data_dir, FINE)
     return cells.select(
         "grid_lat", "grid_lng", "total_accidents", "total_deaths", "total_injuries", "a1_fatal_count",
         "risk_score_raw", "risk_score", "risk_level",
@@ -105,7 +113,7 @@ def risk_grid_fine(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_risk_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """A grid per month, each month scored against its own worst cell."""
     acc = _accidents(spark, data_dir).filter(F.col("month").isNotNull())
-    cells = grid.simple_grid(acc, DEFAULT, scope=["month"])
+    cells = _simple_grid(spark, data_dir, DEFAULT, ["month"], acc)
     return cells.select(
         "month", "grid_lat", "grid_lng",
         F.col("total_accidents").alias("accidents"),
@@ -118,8 +126,9 @@ def monthly_risk_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_shift(spark: SparkSession, data_dir: str, cutoff: str = "2025-07-01 00:00:00") -> DataFrame:
     """Cell scores and bands from rows loaded before the cutoff against the full grid."""
     raw = _raw(spark, data_dir)
-    before = grid.risk_grid(clean.accident_rows(raw.filter(F.col("loaded_at") < F.lit(cutoff).cast("timestamp"))))
-    after = grid.risk_grid(clean.accident_rows(raw))
+    early = clean.accident_rows(raw.filter(F.col("loaded_at") < F.lit(cutoff).cast("timestamp")))
+    before = grid.finish_cells(stage(grid.aggregate_cells(early), "cells"))
+    after = grid.finish_cells(stage(grid.aggregate_cells(clean.accident_rows(raw)), "cells"))
     b = before.select(
         "grid_lat", "grid_lng", F.col("risk_score").alias("score_before"),
         F.col("risk_level").alias("level_before"), F.col("total_accidents").alias("_acc_before"),
@@ -186,7 +195,8 @@ def cause_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
     acc = clean.accident_rows(raw)
-    return stats.run_totals(raw, acc, grid.risk_grid(acc))
+    cells = acc.select("lat_idx", "lng_idx").distinct()
+    return stats.run_totals(raw, acc, cells)
 
 
 def riskiest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,8 +220,7 @@ def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    acc = _accidents(spark, data_dir)
-    return stats.overview_report(grid.risk_grid(acc), stats.city_stats(acc))
+    return stats.overview_report(_grid(spark, data_dir), stats.city_stats(_accidents(spark, data_dir)))
 
 
 def party_type_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,7 +397,7 @@ def location_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_risk_fine_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells = grid.simple_grid(_accidents(spark, data_dir, FINE), FINE)
+    cells = _simple_grid(spark, data_dir, FINE)
     scored = spatial.location_risk(_locations(spark, data_dir), cells, FINE)
     return scored.select(
         "probe_id", "lat", "lng", "radius_km", "is_valid", "risk_score", "max_risk_score", "risk_level",

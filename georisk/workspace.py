@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class MissingCheckpointDir(RuntimeError):
@@ -28,3 +28,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder path, unique to this run, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/georisk/{label}-{uuid.uuid4().hex[:16]}"
+
+
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write `df` as Parquet to a fresh run folder and read it back.
+
+    Used where a plan would otherwise be computed twice (an aggregate that is also
+    scanned for its maximum) and to cut lineage of iterative or long jobs."""
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
