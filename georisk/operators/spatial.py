@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from georisk.config import DEFAULT, RiskConfig
 from georisk.functions import exact_mean, haversine_km, risk_level, snap_index, tenths
 from georisk.functions.geo import centre, lat_reach_deg, lng_reach_deg
+from georisk.workspace import stage
 
 PROBE_COLUMNS = ("probe_id", "lat", "lng", "radius_km", "is_valid")
 
@@ -51,6 +52,10 @@ LOCATION_RISK_COLUMNS = (
 
 NO_DATA = "NO_DATA"
 
+# Probes whose index range is at least this many cells wide use the tile pyramid.
+# Each pyramid level is one more join, so narrower probes are cheaper as plain pairs.
+WIDE_CELLS = 1024
+
 
 def validate_probes(locations: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Effective radius (NULL means the default) and validity of each request.
@@ -100,8 +105,9 @@ def cell_tiles(cells: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     )
 
 
-def probe_tiles(probes: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    """Each searchable probe once per candidate tile, with its index range."""
+def probe_ranges(probes: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Searchable probes with the cell index range their circle can touch (clipped to
+    the box), the range's width in cells and the tile level of their search."""
     cpd, lmax = cfg.cells_per_degree, _max_level(cfg)
     lat_lo, lat_hi, lng_lo, lng_hi = _extent(cfg)
     r = F.col("radius_km")
@@ -127,13 +133,22 @@ def probe_tiles(probes: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     )
     width = F.greatest(F.col("_hi_i") - F.col("_lo_i") + 1, F.col("_hi_j") - F.col("_lo_j") + 1)
     level = F.least(F.greatest(F.ceil(F.log2(width / F.lit(4.0))), F.lit(0)), F.lit(lmax)).cast("int")
-    ranged = ranged.withColumn("_level", level)
+    return ranged.withColumns({"_width": width, "_level": level})
+
+
+def explode_tiles(ranged: DataFrame) -> DataFrame:
+    """Each ranged probe once per tile of its level that its index range touches."""
     lv = F.col("_level")
     ti = F.sequence(_tile(F.col("_lo_i"), lv), _tile(F.col("_hi_i"), lv))
     tj = F.sequence(_tile(F.col("_lo_j"), lv), _tile(F.col("_hi_j"), lv))
     return ranged.withColumn("_ti", F.explode(ti)).withColumn("_tj", F.explode(tj))
 
 
+def probe_tiles(probes: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Each searchable probe once per candidate tile, with its index range."""
+    return explode_tiles(probe_ranges(probes, cfg)).drop("_width")
+
+
 def radius_pairs(probes: DataFrame, cells: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """All (probe, cell) pairs with the cell centre within the probe's radius.
 
@@ -182,15 +197,85 @@ def summarise_pairs(pairs: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def location_risk(locations: DataFrame, grid_cells: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
+def _nearest_struct() -> Column:
+    return F.min(
+        F.struct(
+            F.col("distance_km").alias("d"),
+            F.col("grid_lat").alias("glat"),
+            F.col("grid_lng").alias("glng"),
+            F.col("total_accidents").alias("acc"),
+            F.col("risk_score").alias("score"),
+        )
+    )
+
+
+def wide_nearest(wide: DataFrame, cells: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Nearest cell in range for wide probes known to have one, by widening rounds.
+
+    Round k searches within min(radius, r0·4^k), r0 being four cell widths. A cell
+    found within a round's radius is the true nearest, so each probe leaves as soon as
+    one is found; search work follows the distance to the nearest cell, not the radius."""
+    r0 = 4 * math.pi * cfg.earth_radius_km / 180.0 / cfg.cells_per_degree
+    remaining = wide.persist()
+    cached = [remaining]
+    found = []
+    k = 0
+    while remaining.limit(1).count() > 0:
+        reach = r0 * 4**k
+        probe = remaining.withColumn("radius_km", F.least(F.col("radius_km"), F.lit(reach)))
+        pairs = radius_pairs(probe.select(*PROBE_COLUMNS), cells, cfg)
+        near = pairs.groupBy("probe_id").agg(_nearest_struct().alias("_nearest")).persist()
+        found.append(near)
+        remaining = remaining.join(near.select("probe_id"), "probe_id", "left_anti").persist()
+        cached += [near, remaining]
+        k += 1
+    if not found:
+        schema = "probe_id long, _nearest struct<d:double,glat:double,glng:double,acc:bigint,score:double>"
+        out = wide.sparkSession.createDataFrame([], schema)
+    else:
+        out = found[0]
+        for f in found[1:]:
+            out = out.unionByName(f)
+    written = stage(out, "nearest")
+    for df in cached:
+        df.unpersist()
+    return written
+
+
+def summarise_locations(
+    probes: DataFrame, cells: DataFrame, cfg: RiskConfig = DEFAULT, wide_cells: int = WIDE_CELLS
+) -> DataFrame:
+    """Per probe with a cell in range: count, score tenths, maximum, totals, nearest.
+
+    Narrow probes (an index range under `wide_cells`) go through the tiled pair join;
+    wide ones sum whole tiles of a pyramid and find their nearest cell by widening
+    rounds, so their cost follows the circle's rim rather than its area."""
+    from georisk.operators.disk_sums import radius_sums
+
+    ranged = probe_ranges(probes, cfg)
+    is_wide = F.col("_width") >= wide_cells
+    narrow = ranged.filter(~is_wide).select(*PROBE_COLUMNS)
+    narrow_summary = summarise_pairs(radius_pairs(narrow, cells, cfg), ["probe_id"])
+    wide = ranged.filter(is_wide)
+    if wide.limit(1).count() == 0:
+        return narrow_summary
+    sums =radius_sums(explode_tiles(wide), cells, ["probe_id"], _max_level(cfg), cfg)
+    hit = wide.select(*PROBE_COLUMNS).join(sums.filter(F.col("_n") > 0).select("probe_id"), "probe_id")
+    nearest = wide_nearest(hit, cells, cfg)
+    wide_summary = sums.filter(F.col("_n") > 0).join(nearest, "probe_id", "left")
+    return narrow_summary.unionByName(wide_summary)
+
+
+def location_risk(
+    locations: DataFrame, grid_cells: DataFrame, cfg: RiskConfig = DEFAULT, wide_cells: int = WIDE_CELLS
+) -> DataFrame:
     """One scored row per location: mean and maximum score of the cells in its
     radius, band of the rounded mean, totals, cell count and the nearest cell.
 
     Valid locations with no cell in range score 0.0 with level NO_DATA and zero
     counts; invalid locations get NULL results."""
     probes = validate_probes(locations, cfg).select(*PROBE_COLUMNS)
-    pairs = radius_pairs(probes, grid_cells_for_join(grid_cells), cfg)
-    summary = summarise_pairs(pairs, ["probe_id"])
+    summary = summarise_locations(probes, grid_cells_for_join(grid_cells), cfg, wide_cells)
     out = probes.join(summary, "probe_id", "left")
     valid, found = F.col("is_valid"), F.col("_n").isNotNull()
     mean = exact_mean(F.col("_t"), F.col("_n"), 1, 1)

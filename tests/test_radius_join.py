@@ -76,3 +76,26 @@ def test_plan_is_an_equi_join_without_python(spark):
     plan = spatial.radius_pairs(probes, cells)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoopJoin" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_pyramid_path_equals_pair_path(spark):
+    """Wide probes summed over whole tiles give the same scores as cell-by-cell pairs."""
+    rng = random.Random(23)
+    base = _cells(spark, rng, 600)
+    cells = base.withColumns(
+        {
+            "total_accidents": (F.col("lat_idx") % 7 + 1).cast("long"),
+            "total_deaths": (F.col("lng_idx") % 2).cast("long"),
+            "total_injuries": (F.col("lat_idx") % 3).cast("long"),
+            "risk_score": ((F.col("lat_idx") * 7 + F.col("lng_idx")) % 1000 / 10.0),
+        }
+    )
+    probes = _probes(spark, rng, 60)
+    by_pairs = {r.probe_id: tuple(r) for r in spatial.location_risk(probes, cells).collect()}
+    by_tiles = {r.probe_id: tuple(r) for r in spatial.location_risk(probes, cells, wide_cells=8).collect()}
+
+    def same(a, b):
+        return all((x == y) or (x != x and y != y) for x, y in zip(a, b))
+
+    assert by_pairs.keys() == by_tiles.keys()
+    assert all(same(by_pairs[k], by_tiles[k]) for k in by_pairs)
