@@ -14,6 +14,11 @@ radii no longer explode into millions of rows. The cell side grows with the numb
 of non-empty cells (bounded by the box at a given resolution), not with the accident
 rows, and adaptive execution broadcasts it when it is small and keeps a shuffle join
 with skew splitting when it is not.
+
+Probes with a very wide search range (see WIDE_CELLS) skip the pairs altogether:
+their sums come from a tile pyramid descended along the circle's rim
+(`disk_sums`), and their nearest cell from searches that widen from a few cells
+until one is found, so their cost follows the rim, not the area.
 """
 
 from __future__ import annotations
@@ -174,19 +179,26 @@ def grid_cells_for_join(grid_cells: DataFrame) -> DataFrame:
     )
 
 
-def summarise_pairs(pairs: DataFrame, keys: list[str]) -> DataFrame:
+def summarise_pairs(pairs: DataFrame, keys: list[str], nearest_cell: bool = True) -> DataFrame:
     """Per probe key: cell count, exact score tenths, maximum score, totals and the
-    nearest cell (smallest distance, ties by grid_lat then grid_lng), in one groupBy."""
-    nearest = F.min(
-        F.struct(
-            F.col("distance_km").alias("d"),
-            F.col("grid_lat").alias("glat"),
-            F.col("grid_lng").alias("glng"),
-            F.col("total_accidents").alias("acc"),
-            F.col("risk_score").alias("score"),
+    nearest cell (smallest distance, ties by grid_lat then grid_lng), in one groupBy.
+
+    With `nearest_cell=False` only the nearest distance is kept: a plain minimum of a
+    double stays in hash aggregation, while the minimum of a (distance, cell) struct
+    needs a sort-based aggregation over every pair."""
+    if nearest_cell:
+        nearest = F.min(
+            F.struct(
+                F.col("distance_km").alias("d"),
+                F.col("grid_lat").alias("glat"),
+                F.col("grid_lng").alias("glng"),
+                F.col("total_accidents").alias("acc"),
+                F.col("risk_score").alias("score"),
+            )
         )
-    )
-    return pairs.groupBy(*keys).agg(
+    else:
+        nearest = F.min("distance_km")
+    out = pairs.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(tenths(F.col("risk_score"))).alias("_t"),
         F.max("risk_score").alias("_max"),
@@ -195,6 +207,19 @@ def summarise_pairs(pairs: DataFrame, keys: list[str]) -> DataFrame:
         F.sum("total_injuries").cast("long").alias("_inj"),
         nearest.alias("_nearest"),
     )
+    if nearest_cell:
+        return out
+    empty = F.lit(None)
+    return out.withColumn(
+        "_nearest",
+        F.struct(
+            F.col("_nearest").alias("d"),
+            empty.cast("double").alias("glat"),
+            empty.cast("double").alias("glng"),
+            empty.cast("long").alias("acc"),
+            empty.cast("double").alias("score"),
+        ),
+    )
 
 
 def _nearest_struct() -> Column:
@@ -243,7 +268,11 @@ def wide_nearest(wide: DataFrame, cells: DataFrame, cfg: RiskConfig = DEFAULT) -
 
 
 def summarise_locations(
-    probes: DataFrame, cells: DataFrame, cfg: RiskConfig = DEFAULT, wide_cells: int = WIDE_CELLS
+    probes: DataFrame,
+    cells: DataFrame,
+    cfg: RiskConfig = DEFAULT,
+    wide_cells: int = WIDE_CELLS,
+    nearest_cell: bool = True,
 ) -> DataFrame:
     """Per probe with a cell in range: count, score tenths, maximum, totals, nearest.
 
@@ -255,7 +284,7 @@ def summarise_locations(
     ranged = probe_ranges(probes, cfg)
     is_wide = F.col("_width") >= wide_cells
     narrow = ranged.filter(~is_wide).select(*PROBE_COLUMNS)
-    narrow_summary = summarise_pairs(radius_pairs(narrow, cells, cfg), ["probe_id"])
+    narrow_summary = summarise_pairs(radius_pairs(narrow, cells, cfg), ["probe_id"], nearest_cell)
     wide = ranged.filter(is_wide)
     if wide.limit(1).count() == 0:
         return narrow_summary
@@ -267,7 +296,11 @@ def summarise_locations(
 
 
 def location_risk(
-    locations: DataFrame, grid_cells: DataFrame, cfg: RiskConfig = DEFAULT, wide_cells: int = WIDE_CELLS
+    locations: DataFrame,
+    grid_cells: DataFrame,
+    cfg: RiskConfig = DEFAULT,
+    wide_cells: int = WIDE_CELLS,
+    nearest_cell: bool = True,
 ) -> DataFrame:
     """One scored row per location: mean and maximum score of the cells in its
     radius, band of the rounded mean, totals, cell count and the nearest cell.
@@ -275,7 +308,7 @@ def location_risk(
     Valid locations with no cell in range score 0.0 with level NO_DATA and zero
     counts; invalid locations get NULL results."""
     probes = validate_probes(locations, cfg).select(*PROBE_COLUMNS)
-    summary = summarise_locations(probes, grid_cells_for_join(grid_cells), cfg, wide_cells)
+    summary = summarise_locations(probes, grid_cells_for_join(grid_cells), cfg, wide_cells, nearest_cell)
     out = probes.join(summary, "probe_id", "left")
     valid, found = F.col("is_valid"), F.col("_n").isNotNull()
     mean = exact_mean(F.col("_t"), F.col("_n"), 1, 1)

@@ -398,7 +398,7 @@ def location_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_risk_fine_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = _simple_grid(spark, data_dir, FINE)
-    scored = spatial.location_risk(_locations(spark, data_dir), cells, FINE)
+    scored = spatial.location_risk(_locations(spark, data_dir), cells, FINE, nearest_cell=False)
     return scored.select(
         "probe_id", "lat", "lng", "radius_km", "is_valid", "risk_score", "max_risk_score", "risk_level",
         "total_accidents", "total_deaths", "total_injuries", "cells_in_radius", "nearest_distance_km",
