@@ -28,7 +28,7 @@ from georisk.operators.grid import (
     with_centres,
 )
 from georisk.functions import raw_score
-from georisk.sources.sinks import is_complete, write_parquet
+from georisk.sources.sinks import is_complete
 
 SUMMED = (
     "total_accidents",
@@ -76,9 +76,12 @@ def combine(stored: DataFrame, delta: DataFrame) -> DataFrame:
     return joined.select(*cols)
 
 
+MERGEABLE = (*CELL_KEYS, *SUMMED, "sample_cause", "active_months")
+
+
 def publishable(cells: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    """Stored totals to the published grid: raw score, score against the worst cell,
-    band, mean speed and month list."""
+    """Stored totals plus the published grid columns: raw score, score against the
+    worst cell, band, mean speed and month list."""
     scored = cells.withColumns(
         {
             "avg_speed_limit": F.when(F.col("speed_n") > 0, F.col("speed_sum") / F.col("speed_n")),
@@ -88,14 +91,16 @@ def publishable(cells: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
             "active_months_str": months_text(F.col("active_months")),
         }
     )
-    return with_centres(score_cells(scored, cfg), cfg).select(*GRID_COLUMNS)
+    return with_centres(score_cells(scored, cfg), cfg)
 
 
 class GridStore:
     """Versioned cell totals plus a ledger of merged deliveries, in one folder.
 
-    A version is `store/vNNNNNNNN/cells` (Parquet) plus its `LEDGER` file, written
-    after the cells; a version counts only once its ledger exists."""
+    A version is `store/vNNNNNNNN/cells` (Parquet: the mergeable totals and the scored
+    grid of that version, written in one pass) plus its `LEDGER` file, written after
+    the cells; a version counts only once its ledger exists, and the newest counted
+    version is the published grid."""
 
     def __init__(self, spark: SparkSession, root: str, cfg: RiskConfig = DEFAULT):
         self.spark, self.root, self.cfg = spark, root.rstrip("/"), cfg
@@ -139,11 +144,11 @@ class GridStore:
     def cells(self, template: DataFrame) -> DataFrame:
         if self.version == 0:
             return self.spark.createDataFrame([], template.drop("loaded_at").schema)
-        return self.spark.read.parquet(f"{self._version_dir(self.version)}/cells")
+        return self.spark.read.parquet(f"{self._version_dir(self.version)}/cells").select(*MERGEABLE)
 
-    @property
-    def published(self) -> str:
-        return f"{self.root}/risk_grid_parquet"
+    def published(self) -> DataFrame:
+        """The grid as last republished."""
+        return self.spark.read.parquet(f"{self._version_dir(self.version)}/cells").select(*GRID_COLUMNS)
 
     def merge(self, totals: DataFrame, delivery) -> bool:
         """Merge one delivery's totals; False when it was merged before."""
@@ -152,11 +157,10 @@ class GridStore:
             return False
         delta = totals.filter(F.col("loaded_at") == F.lit(delivery)).drop("loaded_at")
         v = self.version + 1
-        combine(self.cells(totals), delta).write.mode("overwrite").parquet(f"{self._version_dir(v)}/cells")
+        merged = combine(self.cells(totals), delta)
+        publishable(merged, self.cfg).write.mode("overwrite").parquet(f"{self._version_dir(v)}/cells")
         self._write_ledger(v, self.merged | {key})
         self.version, self.merged = v, self.merged | {key}
-        stored = self.spark.read.parquet(f"{self._version_dir(v)}/cells")
-        write_parquet(publishable(stored, self.cfg), self.published)
         return True
 
 
@@ -172,4 +176,4 @@ def merge_deliveries(spark: SparkSession, raw: DataFrame, root: str, cfg: RiskCo
     deliveries = [r["loaded_at"] for r in raw.select("loaded_at").distinct().orderBy("loaded_at").collect()]
     for d in deliveries:
         store.merge(totals, d)
-    return spark.read.parquet(store.published)
+    return store.published()
