@@ -12,11 +12,12 @@ pyramid (level L tiles are 2^L x 2^L cells), and each probe descends it:
 
 Only tiles along the rim are ever split, so the work per probe grows with the
 circle's perimeter, not its area. Each level is one equi-join of the probe frontier
-with the pyramid level; a level's frontier is the probes starting there plus the
+with the pyramid level, broadcast whenever the box bounds that level's tile count
+(every level at 0.01°, all but the three finest at 0.001°), so the frontier is never
+shuffled there; a level's frontier is the probes starting there plus the
 children split off the level above, so the plan grows linearly with the levels.
-Each level is cached while the descent runs as one job, and the final sums are
-written to the shared checkpoint folder before the caches are released, so later
-stages restart from the written sums.
+Each level's classified frontier is written to the shared checkpoint folder, which
+keeps every level's plan short and lets a restart resume from the last level.
 
 Over a box spanning at most a few degrees of longitude the largest distance from a
 point is reached at a corner, so "inside" is exact; "beyond" keeps a safety margin,
@@ -40,6 +41,17 @@ BEYOND_SHARE = 0.01
 BEYOND_SLACK_KM = 1e-6
 # Above this radius, in km, boxes are never called inside or beyond; they are split.
 PYRAMID_MAX_RADIUS_KM = 1000.0
+# A pyramid level is broadcast when the box bounds its tile count below this.
+BROADCAST_TILES = 500_000
+
+
+def level_bound(cfg: RiskConfig, level: int) -> int:
+    """Largest possible number of tiles at `level` inside the configured box."""
+    cpd, box = cfg.cells_per_degree, cfg.box
+    size = 2**level
+    rows = (int((box.lat_max - box.lat_min) * cpd) + 3) // size + 2
+    cols = (int((box.lng_max - box.lng_min) * cpd) + 3) // size + 2
+    return rows * cols
 
 
 def tile_pyramid(cells: DataFrame, levels: int) -> DataFrame:
@@ -110,10 +122,9 @@ def radius_sums(frontier: DataFrame, cells: DataFrame, keys: list[str], levels:
     """Per probe key: count, score tenths, max score and totals of the cells within
     its radius. `frontier` holds keys, lat, lng, radius_km and each probe's starting
     tiles (_level, _ti, _tj)."""
-    pyramid = tile_pyramid(cells, levels).persist()
+    pyramid = stage(tile_pyramid(cells, levels), "pyramid")
     probe_cols = [*keys, "lat", "lng", "radius_km"]
-    start = frontier.select(*probe_cols, "_level", "_ti", "_tj").persist()
-    cached = [pyramid, start]
+    start = stage(frontier.select(*probe_cols, "_level", "_ti", "_tj"), "frontier")
     kids = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(c).alias("c")) for a in (0, 1) for c in (0, 1)])
     taken, children = [], None
     for level in range(levels, -1, -1):
@@ -121,8 +132,11 @@ def radius_sums(frontier: DataFrame, cells: DataFrame, keys: list[str], levels:
         if children is not None:
             here = here.unionByName(children)
         tiles = pyramid.filter(F.col("_level") == level)
-        seen = _classify(here.join(tiles, ["_level", "_ti", "_tj"]), cfg).persist()
-        cached.append(seen)
+        if level_bound(cfg, level) <= BROADCAST_TILES:
+            # Size proven by the box: the frontier flows through without a shuffle.
+            tiles = F.broadcast(tiles)
+        classified = _classify(here.join(tiles, ["_level", "_ti", "_tj"]), cfg)
+        seen = stage(classified.select(*probe_cols, "_ti", "_tj", "_state", *SUMS), "frontier")
         taken.append(seen.filter(F.col("_state") == "in").select(*keys, *SUMS))
         children = (
             seen.filter(F.col("_state") == "split")
@@ -145,7 +159,4 @@ def radius_sums(frontier: DataFrame, cells: DataFrame, keys: list[str], levels:
         F.sum("_deaths").cast("long").alias("_deaths"),
         F.sum("_inj").cast("long").alias("_inj"),
     )
-    written = stage(sums, "radius-sums")
-    for df in cached:
-        df.unpersist()
-    return written
+    return stage(sums, "radius-sums")
