@@ -82,14 +82,20 @@ def typed_party_rows(raw: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     )
 
 
+def _has_coordinates() -> F.Column:
+    # Plain column predicates, so they reach the scan as pushed filters.
+    return F.col("lat_text").isNotNull() & F.col("lng_text").isNotNull()
+
+
 def in_box_rows(raw: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Typed party rows of any party order whose coordinates pass the box test."""
-    return typed_party_rows(raw, cfg).filter(F.col("in_box"))
+    return typed_party_rows(raw, cfg).filter(_has_coordinates() & F.col("in_box"))
 
 
 def accident_rows(raw: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Typed, in-box, first-party rows: the accidents. Repeated rows are all kept."""
-    return typed_party_rows(raw, cfg).filter(F.col("in_box") & F.col("first_party"))
+    first = F.col("party_seq") == "1"
+    return typed_party_rows(raw, cfg).filter(first & _has_coordinates() & F.col("in_box"))
 
 
 def clean_accidents(raw: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
