@@ -179,59 +179,87 @@ def grid_cells_for_join(grid_cells: DataFrame) -> DataFrame:
     )
 
 
-def summarise_pairs(pairs: DataFrame, keys: list[str], nearest_cell: bool = True) -> DataFrame:
+def nearest_key(cfg: RiskConfig = DEFAULT) -> Column:
+    """An exact decimal that orders pairs by distance, then by cell (grid_lat, then
+    grid_lng): the distance to 18 decimals of a km followed by a 13-digit cell number.
+
+    Its minimum is a plain hash aggregate, where the minimum of a (distance, cell)
+    struct would need a sort of every pair. Distances equal to 1e-18 km count as a tie."""
+    cpd = cfg.cells_per_degree
+    cell = (F.col("lat_idx") + F.lit(90 * cpd)) * F.lit(10**7) + (F.col("lng_idx") + F.lit(180 * cpd))
+    dist = F.col("distance_km").try_cast("decimal(24,18)").cast("string")
+    return F.concat(dist, F.lpad(cell.cast("string"), 13, "0")).try_cast("decimal(37,31)")
+
+
+def attach_nearest(summary: DataFrame, cells: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Turn `_nk`/`_nd` (minimum key and distance) into the `_nearest` struct by
+    looking the chosen cell up in `cells` (one equi-join row per probe)."""
+    cpd = cfg.cells_per_degree
+    digits = F.substring(F.col("_nk").cast("string"), -13, 13).cast("long")
+    keyed = summary.withColumns(
+        {
+            "_nlat": (F.floor(digits / F.lit(10**7)) - F.lit(90 * cpd)).cast("long"),
+            "_nlng": (F.pmod(digits, F.lit(10**7)) - F.lit(180 * cpd)).cast("long"),
+        }
+    )
+    lookup = cells.select(
+        F.col("lat_idx").alias("_nlat"),
+        F.col("lng_idx").alias("_nlng"),
+        F.col("grid_lat").alias("_glat"),
+        F.col("grid_lng").alias("_glng"),
+        F.col("total_accidents").alias("_gacc"),
+        F.col("risk_score").alias("_gscore"),
+    )
+    joined = keyed.join(lookup, ["_nlat", "_nlng"], "left")
+    nearest = F.when(
+        F.col("_nk").isNotNull(),
+        F.struct(
+            F.col("_nd").alias("d"),
+            F.col("_glat").alias("glat"),
+            F.col("_glng").alias("glng"),
+            F.col("_gacc").alias("acc"),
+            F.col("_gscore").alias("score"),
+        ),
+    )
+    return joined.withColumn("_nearest", nearest).drop("_nk", "_nd", "_nlat", "_nlng", "_glat", "_glng", "_gacc", "_gscore")
+
+
+def summarise_pairs(
+    pairs: DataFrame,
+    keys: list[str],
+    nearest_cell: bool = True,
+    cells: DataFrame | None = None,
+    cfg: RiskConfig = DEFAULT,
+) -> DataFrame:
     """Per probe key: cell count, exact score tenths, maximum score, totals and the
-    nearest cell (smallest distance, ties by grid_lat then grid_lng), in one groupBy.
+    nearest cell (smallest distance, ties by grid_lat then grid_lng), in one hash
+    aggregation; the nearest cell's figures are then looked up in `cells`.
 
-    With `nearest_cell=False` only the nearest distance is kept: a plain minimum of a
-    double stays in hash aggregation, while the minimum of a (distance, cell) struct
-    needs a sort-based aggregation over every pair."""
-    if nearest_cell:
-        nearest = F.min(
-            F.struct(
-                F.col("distance_km").alias("d"),
-                F.col("grid_lat").alias("glat"),
-                F.col("grid_lng").alias("glng"),
-                F.col("total_accidents").alias("acc"),
-                F.col("risk_score").alias("score"),
-            )
-        )
-    else:
-        nearest = F.min("distance_km")
-    out = pairs.groupBy(*keys).agg(
+    With `nearest_cell=False` only the nearest distance is kept."""
+    measures = [
         F.count(F.lit(1)).alias("_n"),
         F.sum(tenths(F.col("risk_score"))).alias("_t"),
         F.max("risk_score").alias("_max"),
         F.sum("total_accidents").cast("long").alias("_acc"),
         F.sum("total_deaths").cast("long").alias("_deaths"),
         F.sum("total_injuries").cast("long").alias("_inj"),
-        nearest.alias("_nearest"),
-    )
+        F.min("distance_km").alias("_nd"),
+    ]
     if nearest_cell:
-        return out
+        out = pairs.groupBy(*keys).agg(*measures, F.min(nearest_key(cfg)).alias("_nk"))
+        return attach_nearest(out, cells, cfg)
+    out = pairs.groupBy(*keys).agg(*measures)
     empty = F.lit(None)
     return out.withColumn(
         "_nearest",
         F.struct(
-            F.col("_nearest").alias("d"),
+            F.col("_nd").alias("d"),
             empty.cast("double").alias("glat"),
             empty.cast("double").alias("glng"),
             empty.cast("long").alias("acc"),
             empty.cast("double").alias("score"),
         ),
-    )
-
-
-def _nearest_struct() -> Column:
-    return F.min(
-        F.struct(
-            F.col("distance_km").alias("d"),
-            F.col("grid_lat").alias("glat"),
-            F.col("grid_lng").alias("glng"),
-            F.col("total_accidents").alias("acc"),
-            F.col("risk_score").alias("score"),
-        )
-    )
+    ).drop("_nd")
 
 
 def wide_nearest(wide: DataFrame, cells: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
@@ -249,19 +277,21 @@ def wide_nearest(wide: DataFrame, cells: DataFrame, cfg: RiskConfig = DEFAULT) -
         reach = r0 * 4**k
         probe = remaining.withColumn("radius_km", F.least(F.col("radius_km"), F.lit(reach)))
         pairs = radius_pairs(probe.select(*PROBE_COLUMNS), cells, cfg)
-        near = pairs.groupBy("probe_id").agg(_nearest_struct().alias("_nearest")).persist()
+        near = pairs.groupBy("probe_id").agg(
+            F.min(nearest_key(cfg)).alias("_nk"), F.min("distance_km").alias("_nd")
+        ).persist()
         found.append(near)
         remaining = remaining.join(near.select("probe_id"), "probe_id", "left_anti").persist()
         cached += [near, remaining]
         k += 1
     if not found:
-        schema = "probe_id long, _nearest struct<d:double,glat:double,glng:double,acc:bigint,score:double>"
+        schema = "probe_id long, _nk decimal(37,31), _nd double"
         out = wide.sparkSession.createDataFrame([], schema)
     else:
         out = found[0]
         for f in found[1:]:
             out = out.unionByName(f)
-    written = stage(out, "nearest")
+    written = stage(attach_nearest(out, cells, cfg), "nearest")
     for df in cached:
         df.unpersist()
     return written
@@ -284,7 +314,7 @@ def summarise_locations(
     ranged = probe_ranges(probes, cfg)
     is_wide = F.col("_width") >= wide_cells
     narrow = ranged.filter(~is_wide).select(*PROBE_COLUMNS)
-    narrow_summary = summarise_pairs(radius_pairs(narrow, cells, cfg), ["probe_id"], nearest_cell)
+    narrow_summary = summarise_pairs(radius_pairs(narrow, cells, cfg), ["probe_id"], nearest_cell, cells, cfg)
     wide = ranged.filter(is_wide)
     if wide.limit(1).count() == 0:
         return narrow_summary
@@ -347,25 +377,15 @@ def location_pairs(locations: DataFrame, grid_cells: DataFrame, cfg: RiskConfig
 def nearest_cells(locations: DataFrame, grid_cells: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """For each location with a cell in range, the closest such cell."""
     probes = validate_probes(locations, cfg).select(*PROBE_COLUMNS)
-    pairs = radius_pairs(probes, grid_cells_for_join(grid_cells), cfg)
-    best = pairs.groupBy("probe_id").agg(
-        F.min(
-            F.struct(
-                F.col("distance_km").alias("d"),
-                F.col("grid_lat").alias("glat"),
-                F.col("grid_lng").alias("glng"),
-                F.col("total_accidents").alias("acc"),
-                F.col("risk_score").alias("score"),
-            )
-        ).alias("b")
-    )
+    cells = grid_cells_for_join(grid_cells)
+    best = summarise_locations(probes, cells, cfg)
     return best.select(
         "probe_id",
-        F.round("b.glat", 4).alias("grid_lat"),
-        F.round("b.glng", 4).alias("grid_lng"),
-        F.round("b.d", 3).alias("distance_km"),
-        F.col("b.acc").cast("long").alias("accidents"),
-        F.col("b.score").alias("risk_score"),
+        F.round("_nearest.glat", 4).alias("grid_lat"),
+        F.round("_nearest.glng", 4).alias("grid_lng"),
+        F.round("_nearest.d", 3).alias("distance_km"),
+        F.col("_nearest.acc").cast("long").alias("accidents"),
+        F.col("_nearest.score").alias("risk_score"),
     )
 
 
