@@ -633,6 +633,68 @@ SELECT file_name,
   count(*) AS lines
 FROM source_lines GROUP BY file_name"""
 
+def _delivery_ctes() -> str:
+    from georisk.config import SOURCE_HEADERS
+
+    expected = "[" + ", ".join(f"'{h}'" for h, _ in SOURCE_HEADERS) + "]"
+    bom = chr(0xFEFF)
+    return f"""
+WITH sel AS (
+  SELECT * FROM source_lines
+  WHERE starts_with(file_name, 'inbox/') AND NOT contains(substring(file_name, 7), '/')
+    AND starts_with(substring(file_name, 7), '114年度') AND ends_with(file_name, '.csv')
+),
+split AS (
+  SELECT file_name, line_no, line,
+    list_transform(
+      regexp_extract_all(
+        ',' || CASE WHEN line_no = 1 THEN regexp_replace(line, '^{bom}', '') ELSE line END,
+        ',("(?:[^"]|"")*"|[^,]*)', 1),
+      lambda x: CASE WHEN starts_with(x, '"') AND ends_with(x, '"') AND length(x) >= 2
+                THEN replace(substring(x, 2, length(x) - 2), '""', '"') ELSE x END) AS f
+  FROM sel
+),
+hdr AS (
+  SELECT d.file_name, COALESCE(s.f, CAST([] AS VARCHAR[])) AS header
+  FROM (SELECT DISTINCT file_name FROM sel) d LEFT JOIN split s ON s.file_name = d.file_name AND s.line_no = 1
+),
+chk AS (
+  SELECT file_name, header,
+    list_filter({expected}, lambda e: NOT list_contains(header, e)) AS missing,
+    list_filter(header, lambda h: NOT list_contains({expected}, h)) AS extra,
+    list_transform({expected}, lambda e: COALESCE(list_position(header, e), 0)) AS pos
+  FROM hdr
+)"""
+
+
+HEADER_VALIDATION_SQL = (
+    _delivery_ctes()
+    + """
+SELECT file_name, len(missing) = 0 AND pos = list_sort(pos) AS accepted, missing, extra,
+  len(missing) = 0 AND pos <> list_sort(pos) AS reordered
+FROM chk"""
+)
+
+
+def _csv_ingest() -> str:
+    from georisk.config import SOURCE_HEADERS
+
+    fields = ",\n  ".join(
+        f"NULLIF(s.f[a.pos[{i + 1}]], '') AS {name}" for i, (_, name) in enumerate(SOURCE_HEADERS)
+    )
+    return (
+        _delivery_ctes()
+        + f""",
+acc AS (SELECT file_name, pos FROM chk WHERE len(missing) = 0 AND pos = list_sort(pos))
+SELECT s.file_name, s.line_no,
+  {fields}
+FROM split s JOIN acc a USING (file_name)
+WHERE s.line_no > 1 AND trim(s.line) <> ''"""
+    )
+
+
+CSV_INGEST_SQL = _csv_ingest()
+
 QUERIES: dict[str, str] = {
     "clean_accidents": CLEAN_ACCIDENTS_SQL,
     "risk_grid_build": RISK_GRID_SQL,
@@ -684,4 +746,7 @@ QUERIES: dict[str, str] = {
     "point_cell_lookup": POINT_CELL_LOOKUP_SQL,
     "cell_neighbourhood_risk": CELL_NEIGHBOURHOOD_RISK_SQL,
     "scan_file_selection": SCAN_FILE_SELECTION_SQL,
+    "header_validation": HEADER_VALIDATION_SQL,
+    "csv_ingest": CSV_INGEST_SQL,
+    "stream_csv_ingest": CSV_INGEST_SQL,
 }
