@@ -695,6 +695,27 @@ WHERE s.line_no > 1 AND trim(s.line) <> ''"""
 
 CSV_INGEST_SQL = _csv_ingest()
 
+
+def _grid_from_files() -> str:
+    from georisk.config import SOURCE_HEADERS
+
+    fields = ",\n    ".join(
+        f"NULLIF(s.f[a.pos[{i + 1}]], '') AS {name}" for i, (_, name) in enumerate(SOURCE_HEADERS)
+    )
+    rows = f""",
+accepted AS (SELECT file_name, pos FROM chk WHERE len(missing) = 0 AND pos = list_sort(pos)),
+files_rows AS (
+  SELECT CAST(NULL AS BIGINT) AS record_id, CAST(NULL AS TIMESTAMP) AS loaded_at,
+    {fields}
+  FROM split s JOIN accepted a USING (file_name)
+  WHERE s.line_no > 1 AND trim(s.line) <> ''
+),"""
+    typed = _typed(100).replace("FROM party_records r", "FROM files_rows r")
+    return _delivery_ctes() + rows + typed + "," + GRID_CTES + "\nSELECT * FROM grid"
+
+
+RISK_GRID_FROM_FILES_SQL = _grid_from_files()
+
 QUERIES: dict[str, str] = {
     "clean_accidents": CLEAN_ACCIDENTS_SQL,
     "risk_grid_build": RISK_GRID_SQL,
@@ -748,5 +769,6 @@ QUERIES: dict[str, str] = {
     "scan_file_selection": SCAN_FILE_SELECTION_SQL,
     "header_validation": HEADER_VALIDATION_SQL,
     "csv_ingest": CSV_INGEST_SQL,
+    "risk_grid_from_files": RISK_GRID_FROM_FILES_SQL,
     "stream_csv_ingest": CSV_INGEST_SQL,
 }
