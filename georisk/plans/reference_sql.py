@@ -208,6 +208,16 @@ FROM grid"""
 )
 
 
+RESULTS_RELOAD_SQL = (
+    GRID_BASE
+    + """
+SELECT 'risk_grid' AS table_name, count(*) AS row_count FROM grid
+UNION ALL SELECT 'city_stats', count(DISTINCT city) FROM acc WHERE city <> ''
+UNION ALL SELECT 'hourly_stats', count(*) FROM (SELECT DISTINCT hour FROM acc)
+UNION ALL SELECT 'cause_stats', LEAST(30, count(*)) FROM (SELECT DISTINCT cause FROM acc)"""
+)
+
+
 def _mean_of_tenths(score: str, n: str, out_decimals: int, where: str = "") -> str:
     shift = 10 ** (out_decimals - 1)
     flt = f" FILTER (WHERE {where})" if where else ""
@@ -769,6 +779,7 @@ QUERIES: dict[str, str] = {
     "scan_file_selection": SCAN_FILE_SELECTION_SQL,
     "header_validation": HEADER_VALIDATION_SQL,
     "csv_ingest": CSV_INGEST_SQL,
+    "results_reload": RESULTS_RELOAD_SQL,
     "risk_grid_from_files": RISK_GRID_FROM_FILES_SQL,
     "stream_csv_ingest": CSV_INGEST_SQL,
 }
