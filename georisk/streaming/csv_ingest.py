@@ -12,7 +12,6 @@ overwrites its own output instead of duplicating it; a file is taken whole or no
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from georisk.config import DEFAULT, RiskConfig
