@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from georisk.llm import quality
+from georisk.llm import bpe, quality, token_counts
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +17,24 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents to keep: base rules, then cutoffs proven to spare good documents."""
     return quality.judge(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def _vocabulary(name: str) -> bytes:
+    """A vocabulary file of the folder that TOKENIZER_DIR names."""
+    return bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document and decode it again; digests show that nothing was lost."""
+    ranks = _vocabulary("byte_bpe_50k.tiktoken")
+    return bpe.decode(bpe.encode(_table(spark, data_dir, "documents"), ranks), ranks).select(
+        "doc_id",
+        F.floor(F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"),
+    )
+
+
+def token_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and which exceed a context of 1024 tokens."""
+    return token_counts.count_tokens(_table(spark, data_dir, "documents"), _vocabulary("byte_bpe_50k.json"))
