@@ -23,7 +23,7 @@ import base64
 import codecs
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,21 +34,56 @@ from pyspark.sql import functions as F
 # The split pattern that belongs to the rank files of this vocabulary family.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_NEAR_SPACE = re.compile(r" \s|\s ")
-_PLAIN_SPACE = re.compile(r"(?<=\S)(?= \S)")
+_PLAIN_SPACE = re.compile(r"(?<=\S) (?=\S)")
 # Bounds on what a worker remembers, in entries; beyond them it starts afresh.
-KEPT_WORDS = 250_000
+KEPT_WORDS = 600_000
 KEPT_STATES = 100_000
 KEPT_PAIRS = 300_000
 IDS_AT_ONCE = 4096
 
 
-def at_spaces(text: str) -> list[str]:
-    """`text` cut before every single space between two visible characters."""
-    if _NEAR_SPACE.search(text) or text[:1].isspace():
-        return _PLAIN_SPACE.split(text)
-    first, *rest = text.split(" ")
-    return [first, *[" " + word for word in rest]] if not text.endswith(" ") else _PLAIN_SPACE.split(text)
+class OddSpace(Exception):
+    """A space that does not stand between two visible characters."""
+
+
+class WordMemo(dict):
+    """What was worked out for words that follow a single space.
+
+    Looking up a missing word works it out. Beyond `kept` words, those not used since the
+    last time it was full are forgotten."""
+
+    def __init__(self, kept: int = KEPT_WORDS):
+        super().__init__()
+        self.kept, self.older = kept // 2, {}
+
+    def of_piece(self, text: str):
+        """The value of any stretch of text."""
+        raise NotImplementedError
+
+    def __missing__(self, word: str):
+        value = self.older.get(word)
+        if value is None:
+            if not word or word[0].isspace() or word[-1].isspace():
+                raise OddSpace
+            value = self.of_piece(" " + word)
+        if len(self) >= self.kept:
+            self.older = dict(self)
+            self.clear()
+        if len(word) < 200:
+            self[word] = value
+        return value
+
+    def of_text(self, text: str) -> list:
+        """The values of the parts of `text`, cut before plain spaces."""
+        first, *words = text.split(" ")
+        try:
+            if words and (not first or first[-1].isspace()):
+                raise OddSpace
+            values = list(map(self.__getitem__, words))
+        except OddSpace:
+            first, *words = _PLAIN_SPACE.split(text)
+            values = [self.of_piece(" " + w) if w[0].isspace() or w[-1].isspace() else self[w] for w in words]
+        return [self.of_piece(first), *values] if first else values
 
 
 class Transducer:
@@ -119,25 +154,27 @@ class Transducer:
 
     def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """The next state and the tokens that are certain by now."""
-        found, ended = [], False
+        next_of, token_at, apart = self._next, self._token, self._apart
+        found, ended, agreed = [], False, True
         for last, waiting, node in self._states[state]:
-            node = self._next[node].get(byte)
+            node = next_of[node].get(byte)
             if node is None:
                 continue
-            if self._next[node]:
+            if next_of[node]:
                 found.append((last, waiting, node))
-            token = self._token[node]
+                agreed = agreed and waiting
             # Of all tokens that could end here, merging yields exactly one.
-            if not ended and token is not None and self.stay_apart(last, token):
-                found.append((token, (*waiting, token), 0))
-                ended = True
-        sure = 0
-        if all(f[1] for f in found):
-            shortest, longest = min(f[1] for f in found), max(f[1] for f in found)
-            while sure < len(shortest) and shortest[sure] == longest[sure]:
-                sure += 1
-        emitted = found[0][1][:sure]
-        key = tuple([(last, waiting[sure:], node) for last, waiting, node in found] if sure else found)
+            if not ended and (token := token_at[node]) is not None:
+                ended = apart.get((last, token))
+                if ended is None:
+                    ended = self.stay_apart(last, token)
+                if ended:
+                    found.append((token, (*waiting, token), 0))
+        emitted: tuple[int, ...] = ()
+        while agreed and all(f[1] and f[1][0] == found[0][1][0] for f in found):
+            emitted += found[0][1][:1]
+            found = [(last, waiting[1:], node) for last, waiting, node in found]
+        key = tuple(found)
         number = self._numbers.get(key)
         if number is None:
             number = self._numbers[key] = len(self._states)
@@ -168,28 +205,27 @@ class Transducer:
         return ids
 
 
-class Encoder(dict):
-    """Packed ids of the words seen so far; a missing word is encoded when it is looked up."""
+def read_ranks(rank_file: bytes) -> dict[bytes, int]:
+    lines = (line.split() for line in rank_file.splitlines() if line)
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
+class Encoder(WordMemo):
+    """Packed token ids of texts."""
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
         super().__init__()
-        lines = (line.split() for line in rank_file.splitlines() if line)
-        self.transducer = Transducer({base64.b64decode(token): int(rank) for token, rank in lines})
+        self.transducer = Transducer(read_ranks(rank_file))
         self.packed = {i: i.to_bytes(4, "little") for i in self.transducer.tokens}
         self.pieces, self.usual = regex.compile(pattern).findall, pattern == SPLIT_PATTERN
 
-    def __missing__(self, word: str) -> bytes:
+    def of_piece(self, text: str) -> bytes:
         # A word of letters alone is one piece of the usual pattern.
-        pieces = (word,) if self.usual and word[1:].isalpha() and (word[0] == " " or word[0].isalpha()) else self.pieces(word)
-        packed = b"".join([self.packed[i] for piece in pieces for i in self.transducer.encode(piece.encode())])
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        if len(word) < 200:
-            self[word] = packed
-        return packed
+        pieces = (text,) if self.usual and text[0] == " " and text[1:].isalpha() else self.pieces(text)
+        return b"".join([self.packed[i] for piece in pieces for i in self.transducer.encode(piece.encode())])
 
     def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, at_spaces(text))) if text else b""
+        return b"".join(self.of_text(text)) if text else b""
 
 
 class Decoder:
@@ -203,16 +239,21 @@ class Decoder:
         return self.utf8.decode(b"".join(map(self.tokens.__getitem__, ids)), last)
 
 
-_encoders: dict[str, Encoder] = {}
+_kept: dict[str, object] = {}
+
+
+def kept_in_worker(make: Callable[..., object], *args: bytes | str) -> object:
+    """`make(*args)`, made once for each Python worker and kept from task to task."""
+    key = hashlib.sha256(repr((make.__qualname__, args)).encode()).hexdigest()
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make(*args)
+    return _kept[key]
 
 
-def worker_encoder(rank_file: bytes, pattern: str) -> Encoder:
-    """The encoder of this Python worker for this vocabulary, kept from task to task."""
-    key = hashlib.sha256(rank_file + pattern.encode()).hexdigest()
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = Encoder(rank_file, pattern)
-    return _encoders[key]
+def token_table(rank_file: bytes) -> dict[int, bytes]:
+    """The bytes of every token by id."""
+    return {rank: token for token, rank in read_ranks(rank_file).items()}
 
 
 def read_vocabulary(path: str) -> bytes:
@@ -226,14 +267,14 @@ def encode(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN, text
     shared = docs.sparkSession.sparkContext.broadcast(rank_file)
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = worker_encoder(shared.value, pattern)
+        encoder = kept_in_worker(Encoder, shared.value, pattern)
         for frame in frames:
             yield pd.DataFrame({"doc_id": frame["doc_id"], "ids": [encoder.encode(t) for t in frame["text"]]})
 
     return docs.select("doc_id", F.col(text).alias("text")).mapInPandas(batches, "doc_id long, ids binary")
 
 
-def decode(encoded: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def decode(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     """`encoded` with the text that its ids stand for, as column `text`."""
     shared = encoded.sparkSession.sparkContext.broadcast(rank_file)
 
@@ -243,7 +284,7 @@ def decode(encoded: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN) -
         return "".join(parts) + decoder.feed([], last=True)
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = worker_encoder(shared.value, pattern).transducer.tokens
+        tokens = kept_in_worker(token_table, shared.value)
         for frame in frames:
             yield frame.assign(text=[text_of(ids, tokens) for ids in frame["ids"]])
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from georisk.llm import bpe, quality, token_counts
+from georisk.llm import bpe, licenses, mixing, quality, secrets, token_counts
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,3 +38,31 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and which exceed a context of 1024 tokens."""
     return token_counts.count_tokens(_table(spark, data_dir, "documents"), _vocabulary("byte_bpe_50k.json"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences granted by the documents, with the sentences that show them."""
+    return licenses.recognise(_table(spark, data_dir, "documents"))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts and spans, and how many look live."""
+    docs = _table(spark, data_dir, "documents")
+    spans = F.coalesce("spans", F.array())
+    of_kind = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+    joined = lambda kept: F.array_join(F.transform(kept, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return secrets.by_document(docs, secrets.find_secrets(docs)).select(
+        "doc_id",
+        of_kind("assign").alias("n_assign"),
+        of_kind("access").alias("n_access"),
+        of_kind("hex").alias("n_hex"),
+        F.sha2(joined(F.filter(spans, lambda s: s["kind"].isin("assign", "access", "hex"))), 256).alias("base_sha256"),
+        joined(spans).alias("spans"),
+        F.size(F.filter(spans, lambda s: s["live"])).cast("long").alias("n_live"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training mix: every document as often as its source's weight asks, in mixed order."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return mixing.mix(docs).select("doc_id", "source", "mix_pass", "mix_weight", "mix_place")

@@ -13,7 +13,6 @@ the named ones are not read.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import re
 from collections.abc import Iterator
@@ -23,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from georisk.llm.bpe import KEPT_WORDS, SPLIT_PATTERN, Transducer, at_spaces
+from georisk.llm.bpe import SPLIT_PATTERN, Transducer, WordMemo, kept_in_worker
 
 
 def byte_letters() -> dict[str, int]:
@@ -36,10 +35,10 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(rest)}
 
 
-class Counter(dict):
-    """Token counts of words; a missing word is counted when it is looked up."""
+class Counter(WordMemo):
+    """Token counts of texts."""
 
-    def __init__(self, vocabulary: bytes, whole: frozenset[str] | None = None):
+    def __init__(self, vocabulary: bytes, whole: str | None = None):
         super().__init__()
         file = json.loads(vocabulary)
         letters = byte_letters()
@@ -52,7 +51,7 @@ class Counter(dict):
         self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
         self.pieces = regex.compile(SPLIT_PATTERN).findall
         self.transducer = Transducer(ranks)
-        self.whole = self.proven_whole() if whole is None else whole
+        self.whole = self.proven_whole() if whole is None else frozenset(whole.split("\0"))
 
     def proven_whole(self) -> frozenset[str]:
         """The strings of the vocabulary that are one piece of text and merge into one token."""
@@ -66,32 +65,14 @@ class Counter(dict):
                 found.add(piece)
         return frozenset(found)
 
-    def __missing__(self, word: str) -> int:
-        if word in self.whole:
-            count = 1
-        else:
-            count = sum(1 if p in self.whole else len(self.transducer.encode(p.encode())) for p in self.pieces(word))
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        if len(word) < 200:
-            self[word] = count
-        return count
+    def of_piece(self, text: str) -> int:
+        if text in self.whole:
+            return 1
+        return sum(1 if p in self.whole else len(self.transducer.encode(p.encode())) for p in self.pieces(text))
 
     def count(self, text: str | None) -> int:
         parts = self.special.split(text) if text else []
-        return max(0, len(parts) - 1) + sum(sum(map(self.__getitem__, at_spaces(part))) for part in parts if part)
-
-
-_counters: dict[str, Counter] = {}
-
-
-def worker_counter(vocabulary: bytes, whole: frozenset[str]) -> Counter:
-    """The counter of this Python worker for this vocabulary, kept from task to task."""
-    key = hashlib.sha256(vocabulary).hexdigest()
-    if key not in _counters:
-        _counters.clear()
-        _counters[key] = Counter(vocabulary, whole)
-    return _counters[key]
+        return max(0, len(parts) - 1) + sum(sum(self.of_text(part)) for part in parts if part)
 
 
 def count_tokens(docs: DataFrame, vocabulary: bytes, limit: int = 1024, text: str = "text") -> DataFrame:
@@ -99,10 +80,10 @@ def count_tokens(docs: DataFrame, vocabulary: bytes, limit: int = 1024, text: st
 
     `vocabulary` is the content of the vocabulary's JSON file; it and the proven strings are
     sent to the workers, a few megabytes whatever the corpus."""
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, Counter(vocabulary).whole))
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, "\0".join(sorted(Counter(vocabulary).whole))))
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = worker_counter(*shared.value)
+        counter = kept_in_worker(Counter, *shared.value)
         for frame in frames:
             n_tokens = [counter.count(t) for t in frame.pop("text")]
             yield frame.assign(n_tokens=n_tokens)
