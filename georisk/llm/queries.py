@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from georisk.llm import bpe, licenses, mixing, quality, secrets, token_counts
+from georisk.llm import bpe, licenses, mixing, quality, secrets, token_counts, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,3 +66,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training mix: every document as often as its source's weight asks, in mixed order."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "source", "text")
     return mixing.mix(docs).select("doc_id", "source", "mix_pass", "mix_weight", "mix_place")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is toxic, learned on four fifths of the labels."""
+    docs, held_out = _table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit(docs, _table(spark, data_dir, "labels").filter(~held_out))
+    return toxicity.score(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"),
+    )
