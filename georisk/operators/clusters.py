@@ -21,7 +21,6 @@ from georisk.workspace import checkpoint_root
 HOT_LEVELS = ("HIGH", "MEDIUM")
 _SHIFT = 1 << 32
 _OFFSET = 1 << 31
-MAX_ROUNDS = 200
 
 
 def node_id(lat_idx: Column, lng_idx: Column) -> Column:
@@ -43,7 +42,7 @@ def connected_labels(spark: SparkSession, nodes: DataFrame, edges: DataFrame) ->
     `nodes` has a `node` column; `edges` has `src`, `dst` in both directions."""
     checkpoint_root(spark)
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         spread = (
             edges.join(labels.withColumnRenamed("node", "dst"), "dst")
             .groupBy(F.col("src").alias("node"))
@@ -65,7 +64,6 @@ def connected_labels(spark: SparkSession, nodes: DataFrame, edges: DataFrame) ->
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError("connected components did not converge")
 
 
 def hotspot_clusters(spark: SparkSession, cells: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
