@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from georisk.llm import bpe, licenses, mixing, quality, secrets, token_counts, toxicity
+from georisk.llm import bpe, jaccard, licenses, mixing, quality, secrets, token_counts, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,3 +76,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
         F.size("passages").alias("n_passages"),
     )
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the group of near-copies it belongs to."""
+    return jaccard.near_copies(_table(spark, data_dir, "documents"))
