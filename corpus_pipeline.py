@@ -17,14 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from georisk.llm import bpe, jaccard, mixing, quality, secrets
+from georisk.llm.sized import ids_for_join
 from georisk.workspace import stage
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
 
 def _only(docs: DataFrame, ids: DataFrame, label: str) -> DataFrame:
-    """The documents with these ids, which are written first so that the planner knows their size."""
-    return docs.join(stage(ids.select("doc_id"), label), "doc_id", "left_semi").select(*docs.columns)
+    """The documents with these ids."""
+    return docs.join(ids_for_join(ids.select("doc_id"), label), "doc_id", "left_semi").select(*docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -29,9 +29,10 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from georisk.llm.sized import ids_for_join
 from georisk.operators.clusters import connected_labels
 from georisk.workspace import stage
 
@@ -109,28 +110,40 @@ def signatures(shingles: np.ndarray, percent: int = PERCENT) -> list[np.ndarray]
     return found
 
 
-def summaries(docs: DataFrame, percent: int, length: int, text: str) -> DataFrame:
-    """(doc_id, n_shingles, node, parity, signatures) of every document; node is a hash of the set."""
+def summaries(docs: DataFrame, length: int, text: str) -> DataFrame:
+    """(doc_id, n_shingles, node, parity) of every document; node is a hash of the set."""
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
             for doc_id, value in zip(frame["doc_id"], frame["text"]):
                 s = shingle_hashes(value, length)
-                if not len(s):
-                    rows.append((doc_id, 0, None, None, None))
-                    continue
                 odd = np.packbits(np.bincount((s & np.uint64(255)).astype(np.int64), minlength=256) & 1).view(np.int64)
-                marks = signatures(s, percent)
-                marks = np.concatenate(marks).view(np.int64) if marks else np.empty(0, np.int64)
-                rows.append((doc_id, len(s), xxhash.xxh3_64_intdigest(s.tobytes()) >> 1, odd, marks))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "node", "parity", "signatures"]).astype({"node": "Int64"})
+                rows.append((doc_id, len(s), xxhash.xxh3_64_intdigest(s.tobytes()) >> 1 if len(s) else None, odd))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "node", "parity"]).astype({"node": "Int64"})
 
     return docs.select("doc_id", F.col(text).alias("text")).mapInPandas(
-        batches, "doc_id long, n_shingles long, node long, parity array<long>, signatures array<long>"
+        batches, "doc_id long, n_shingles long, node long, parity array<long>"
     )
 
 
+def marked(docs: DataFrame, percent: int, length: int, text: str) -> DataFrame:
+    """(node, mark): every signature of the documents' sets."""
+
+    def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            nodes, marks = [], [np.empty(0, np.uint64)]
+            for value in frame["text"]:
+                s = shingle_hashes(value, length)
+                found = signatures(s, percent) if len(s) else []
+                marks += found
+                nodes += [(xxhash.xxh3_64_intdigest(s.tobytes()) >> 1, sum(map(len, found)))] if found else []
+            node, times = np.array(nodes, np.int64).reshape(-1, 2).T
+            yield pd.DataFrame({"node": np.repeat(node, times), "mark": np.concatenate(marks).view(np.int64)})
+
+    return docs.select(F.col(text).alias("text")).mapInPandas(batches, "node long, mark long")
+
+
 def can_link(a: str, b: str, percent: int) -> Column:
     """Whether sizes and parity bits of two nodes allow the similarity."""
     sizes = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
@@ -147,7 +160,7 @@ def verified(docs: DataFrame, pairs: DataFrame, percent: int, length: int, text:
         for frame in frames:
             yield pd.DataFrame({"doc": frame["doc_id"], "shingles": [shingle_hashes(t, length).tobytes() for t in frame["text"]]})
 
-    texts = docs.select("doc_id", F.col(text).alias("text")).join(stage(needed, "compared-documents"), "doc_id")
+    texts = docs.select("doc_id", F.col(text).alias("text")).join(ids_for_join(needed, "compared-documents"), "doc_id")
     found = stage(texts.mapInPandas(sets, "doc long, shingles binary").dropDuplicates(["doc"]), "compared-sets")
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -174,19 +187,22 @@ def near_copies(
     component_id is the smallest doc_id reachable by links, its own included; n_links counts the
     verified links of its set to other sets."""
     spark = docs.sparkSession
-    rows = stage(summaries(docs, percent, length, text), "shingle-signatures")
+    rows = stage(summaries(docs, length, text), "shingle-sets")
     nodes = stage(
         rows.filter("node is not null").groupBy("node").agg(
             F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity")
         ),
-        "shingle-sets",
+        "distinct-sets",
     )
-    # Signatures that more than one node has, with the group's first and last node.
-    marks = rows.select("node", F.explode("signatures").alias("mark")).groupBy("mark")
-    shared = marks.agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
-    shared = stage(shared, "shared-signatures")
+    # Signatures that more than one node has, with the first and last node of their group. The signatures
+    # are by far the most rows here, so they are shuffled once and never written.
+    one_each = docs.join(ids_for_join(nodes.select(F.col("doc").alias("doc_id")), "set-documents"), "doc_id", "left_semi")
+    group = Window.partitionBy("mark")
     members = stage(
-        rows.select("node", F.explode("signatures").alias("mark")).join(shared, "mark").distinct(), "signature-members"
+        marked(one_each, percent, length, text)
+        .withColumns({"low": F.min("node").over(group), "high": F.max("node").over(group)})
+        .filter("low < high"),
+        "signature-groups",
     )
     known = lambda name: nodes.select(F.struct("n_shingles", "parity").alias(name), F.col("node").alias(f"{name}_node"), F.col("doc").alias(f"{name}_doc"))
 
