@@ -10,8 +10,8 @@ be all they share with a partner are very rare and get one signature in common.
 
 Equal sets are one node, however many documents have them. Nodes that share a signature are
 compared in two steps, so that a large group of near-copies doesn't lead to all its pairs:
-first each with two of its group; then, since similarity isn't transitive, all that ended up
-in different components. Before two sets are fetched for the exact count, 256 parity bits of
+first each with the outermost two that it meets; then, since similarity isn't transitive, all that ended up
+in different components. Before two sets are fetched for the exact count, 512 parity bits of
 each must allow the similarity: every unequal bit proves an unequal element.
 
 A document's shingles are its distinct runs of `SHINGLE` words, with A to Z in lower case; with
@@ -39,6 +39,7 @@ from georisk.workspace import stage
 SHINGLE = 4
 PERCENT = 85
 BAND = 1.5  # upper by lower end of a size band
+PARITY_BITS = 512
 FEW = 4  # up to so many differences, subsets of two parts are enumerated
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
@@ -118,7 +119,7 @@ def summaries(docs: DataFrame, length: int, text: str) -> DataFrame:
             rows = []
             for doc_id, value in zip(frame["doc_id"], frame["text"]):
                 s = shingle_hashes(value, length)
-                odd = np.packbits(np.bincount((s & np.uint64(255)).astype(np.int64), minlength=256) & 1).view(np.int64)
+                odd = np.packbits(np.bincount((s & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1).view(np.int64)
                 rows.append((doc_id, len(s), xxhash.xxh3_64_intdigest(s.tobytes()) >> 1 if len(s) else None, odd))
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "node", "parity"]).astype({"node": "Int64"})
 
@@ -147,7 +148,7 @@ def marked(docs: DataFrame, percent: int, length: int, text: str) -> DataFrame:
 def can_link(a: str, b: str, percent: int) -> Column:
     """Whether sizes and parity bits of two nodes allow the similarity."""
     sizes = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
-    unequal = sum((F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i])) for i in range(4)), F.lit(0))
+    unequal = sum((F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
     gap = F.abs(F.col(f"{a}.n_shingles") - F.col(f"{b}.n_shingles"))
     return F.greatest(unequal, gap) * (100 + percent) <= sizes * (100 - percent)
 
@@ -216,7 +217,8 @@ def near_copies(
         both = links.union(links.select("dst", "src")).distinct()
         return connected_labels(spark, both.select(F.col("src").alias("node")).distinct(), both)
 
-    first = members.select(F.explode(F.array("low", "high")).alias("a_node"), F.col("node").alias("b_node")).filter("a_node != b_node")
+    ends = members.groupBy("node").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    first = ends.select(F.explode(F.array("low", "high")).alias("a_node"), F.col("node").alias("b_node")).filter("a_node != b_node")
     links = compared(first.select(F.least("a_node", "b_node").alias("a_node"), F.greatest("a_node", "b_node").alias("b_node")))
     labels = labelled(links)
     placed = members.select("mark", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
