@@ -33,13 +33,13 @@ def gi_star(cells: DataFrame, value: str = "risk_score_raw") -> DataFrame:
     moments = base.agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("_x").alias("_s1"),
-        F.sum(F.col("_x") * F.col("_x")).alias("_s2"),
+        F.sum(F.col("_x").cast("decimal(18,0)") * F.col("_x").cast("decimal(18,0)")).alias("_s2"),
     )
     joined = base.join(received, ["lat_idx", "lng_idx"]).crossJoin(F.broadcast(moments))
     n = F.col("_n").cast("double")
     mean = F.col("_s1") / n
     sd = F.sqrt(F.col("_s2") / n - mean * mean)
     w = F.col("neighbours").cast("double")
-    divisor = sd * F.sqrt((n * w - w * w) / (n - 1))
+    divisor = sd * F.sqrt(F.try_divide(n * w - w * w, n - 1))
     gi = F.when((F.col("_n") >= 2) & (divisor != 0) & ~F.isnan(divisor), (F.col("_sx") - mean * w) / divisor)
     return joined.select("grid_lat", "grid_lng", F.col("neighbours").cast("long").alias("neighbours"), gi.alias("gi_star"))

@@ -80,10 +80,11 @@ def late_rows(raw: DataFrame, grace_days: int = 15, year: int = 2025) -> DataFra
     records = records.filter(F.col("_day").isNotNull() & (F.year("_day") == year))
     month_end = F.add_months(F.trunc("_day", "month"), 1).cast("timestamp_ntz")
     secs = F.timestamp_diff("SECOND", month_end, F.col("loaded_at").cast("timestamp_ntz"))
-    records = records.withColumns({"month": F.month("_day"), "_secs": secs})
+    late = F.col("loaded_at").cast("timestamp_ntz") > month_end + F.make_dt_interval(F.lit(grace_days))
+    records = records.withColumns({"month": F.month("_day"), "_secs": secs, "_late": late})
     return records.groupBy("month").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("_secs") > grace_days * 86400, F.lit(1))).alias("late_rows"),
+        F.count(F.when(F.col("_late"), F.lit(1))).alias("late_rows"),
         F.coalesce(F.max(F.when(F.col("_secs") > 0, F.floor(F.col("_secs") / 86400))), F.lit(0))
         .cast("int")
         .alias("max_delay_days"),

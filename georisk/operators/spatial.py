@@ -121,10 +121,15 @@ def probe_ranges(probes: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     dlng = lng_reach_deg(F.col("lat"), r, cfg.earth_radius_km)
     lat = F.col("lat")
     lng = F.col("lng")
-    lo_i = _clip(F.floor((lat - dlat) * cpd) - 1, lat_lo, lat_hi)
-    hi_i = _clip(F.ceil((lat + dlat) * cpd) + 1, lat_lo, lat_hi)
-    lo_j = F.when(dlng.isNull(), F.lit(lng_lo)).otherwise(_clip(F.floor((lng - dlng) * cpd) - 1, lng_lo, lng_hi))
-    hi_j = F.when(dlng.isNull(), F.lit(lng_hi)).otherwise(_clip(F.ceil((lng + dlng) * cpd) + 1, lng_lo, lng_hi))
+    # Infinite and huge values are brought near the box before they become whole numbers.
+    index = lambda degrees, lo, hi: F.greatest(F.least(degrees * cpd, F.lit(hi + 3.0)), F.lit(lo - 3.0))
+    # Past a pole or the antimeridian a circle comes back elsewhere: search the whole box there.
+    over_pole = F.abs(lat) > 90
+    around = dlng.isNull() | over_pole | (lng - dlng < -180) | (lng + dlng > 180)
+    lo_i = F.when(over_pole, F.lit(lat_lo)).otherwise(_clip(F.floor(index(lat - dlat, lat_lo, lat_hi)) - 1, lat_lo, lat_hi))
+    hi_i = F.when(over_pole, F.lit(lat_hi)).otherwise(_clip(F.ceil(index(lat + dlat, lat_lo, lat_hi)) + 1, lat_lo, lat_hi))
+    lo_j = F.when(around, F.lit(lng_lo)).otherwise(_clip(F.floor(index(lng - dlng, lng_lo, lng_hi)) - 1, lng_lo, lng_hi))
+    hi_j = F.when(around, F.lit(lng_hi)).otherwise(_clip(F.ceil(index(lng + dlng, lng_lo, lng_hi)) + 1, lng_lo, lng_hi))
     ranged = probes.filter(searchable).withColumns(
         {"_lo_i": lo_i.cast("long"), "_hi_i": hi_i.cast("long"), "_lo_j": lo_j.cast("long"), "_hi_j": hi_j.cast("long")}
     )
@@ -181,21 +186,22 @@ def grid_cells_for_join(grid_cells: DataFrame) -> DataFrame:
 
 def nearest_key(cfg: RiskConfig = DEFAULT) -> Column:
     """An exact decimal that orders pairs by distance, then by cell (grid_lat, then
-    grid_lng): the distance to 18 decimals of a km followed by a 13-digit cell number.
+    grid_lng): 1 km more than the distance, to 18 decimals, followed by a 14-digit cell number.
+    A number from 1 on is never written with an exponent.
 
     Its minimum is a plain hash aggregate, where the minimum of a (distance, cell)
     struct would need a sort of every pair. Distances equal to 1e-18 km count as a tie."""
     cpd = cfg.cells_per_degree
     cell = (F.col("lat_idx") + F.lit(90 * cpd)) * F.lit(10**7) + (F.col("lng_idx") + F.lit(180 * cpd))
-    dist = F.col("distance_km").try_cast("decimal(24,18)").cast("string")
-    return F.concat(dist, F.lpad(cell.cast("string"), 13, "0")).try_cast("decimal(37,31)")
+    dist = (F.col("distance_km").try_cast("decimal(23,18)") + F.lit(1).cast("decimal(1,0)")).cast("string")
+    return F.concat(dist, F.lpad(cell.cast("string"), 14, "0")).try_cast("decimal(38,32)")
 
 
 def attach_nearest(summary: DataFrame, cells: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Turn `_nk`/`_nd` (minimum key and distance) into the `_nearest` struct by
     looking the chosen cell up in `cells` (one equi-join row per probe)."""
     cpd = cfg.cells_per_degree
-    digits = F.substring(F.col("_nk").cast("string"), -13, 13).cast("long")
+    digits = F.substring(F.col("_nk").cast("string"), -14, 14).cast("long")
     keyed = summary.withColumns(
         {
             "_nlat": (F.floor(digits / F.lit(10**7)) - F.lit(90 * cpd)).cast("long"),
@@ -285,7 +291,7 @@ def wide_nearest(wide: DataFrame, cells: DataFrame, cfg: RiskConfig = DEFAULT) -
         cached += [near, remaining]
         k += 1
     if not found:
-        schema = "probe_id long, _nk decimal(37,31), _nd double"
+        schema = "probe_id long, _nk decimal(38,32), _nd double"
         out = wide.sparkSession.createDataFrame([], schema)
     else:
         out = found[0]

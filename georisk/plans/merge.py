@@ -28,7 +28,7 @@ from georisk.operators.grid import (
     with_centres,
 )
 from georisk.functions import raw_score
-from georisk.sources.sinks import is_complete
+from georisk.workspace import stage
 
 SUMMED = (
     "total_accidents",
@@ -167,13 +167,15 @@ class GridStore:
 def merge_deliveries(spark: SparkSession, raw: DataFrame, root: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Merge every delivery of `raw` in load order into the store at `root` and
     return the published grid."""
-    staged = f"{root}/delivery_totals"
-    if not is_complete(spark, staged):
-        delivery_totals(accident_rows(raw, cfg)).write.mode("overwrite").parquet(staged)
-    totals = spark.read.parquet(staged)
     store = GridStore(spark, root, cfg)
     # One row per delivery: its load time.
     deliveries = [r["loaded_at"] for r in raw.select("loaded_at").distinct().orderBy("loaded_at").collect()]
-    for d in deliveries:
-        store.merge(totals, d)
+    new = [d for d in deliveries if str(d) not in store.merged]
+    if new:
+        # Written anew in every run: what an earlier run left behind lacks later deliveries.
+        # All rows are cleaned, so that a copy of a merged row is still seen as a copy.
+        totals = delivery_totals(accident_rows(raw, cfg)).filter(F.col("loaded_at").isin(new))
+        totals = stage(totals, "delivery-totals")
+        for d in new:
+            store.merge(totals, d)
     return store.published()

@@ -39,7 +39,7 @@ def test_repeat_and_restart_add_nothing(spark, scratch):
     merge_deliveries(spark, raw, root)
     store = GridStore(spark, root)
     before = store.version
-    totals = spark.read.parquet(f"{root}/delivery_totals")
+    totals = delivery_totals(clean.accident_rows(raw))
     first = raw.select(F.min("loaded_at")).first()[0]
     assert store.merge(totals, first) is False
     assert GridStore(spark, root).version == before
@@ -48,6 +48,15 @@ def test_repeat_and_restart_add_nothing(spark, scratch):
     assert GridStore(spark, root).version == before
 
 
+def test_later_deliveries_are_merged_into_the_same_store(spark, scratch):
+    raw = _deliveries(spark)
+    root = os.path.join(scratch, "store")
+    for last in (dt.datetime(2025, 2, 5), dt.datetime(2025, 3, 5), dt.datetime(2025, 6, 5)):
+        seen = raw.filter(F.col("loaded_at") <= F.lit(last).cast("timestamp_ntz"))
+        merged = merge_deliveries(spark, seen, root)
+        assert _rows(merged) == _rows(grid.risk_grid(clean.accident_rows(seen)))
+
+
 def test_delivery_totals_add_up(spark):
     raw = _deliveries(spark)
     totals = delivery_totals(clean.accident_rows(raw))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from georisk.config import DEFAULT
@@ -99,3 +100,27 @@ def test_pyramid_path_equals_pair_path(spark):
 
     assert by_pairs.keys() == by_tiles.keys()
     assert all(same(by_pairs[k], by_tiles[k]) for k in by_pairs)
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_odd_probes_equal_brute_force(spark, ansi):
+    """Made-up probes near the antimeridian, past a pole, on a centre, and with endless values."""
+    cells = _cells(spark, random.Random(8), 60)
+    on = cells.first()
+    inf = float("inf")
+    places = [(24.0, -179.0, 7000.0), (24.0, 179.5, 9000.0), (95.0, 120.0, 8000.0), (24.0, 121.0, inf), (inf, 121.0, 5.0),
+              (24.0, 121.0, 1e20), (on.grid_lat, on.grid_lng, 0.5)]
+    schema = "probe_id long, lat double, lng double, radius_km double"
+    probes = spatial.validate_probes(spark.createDataFrame([(i, *p) for i, p in enumerate(places)], schema))
+    probes = probes.select(*spatial.PROBE_COLUMNS)
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        got = {(r.probe_id, r.grid_lat, r.grid_lng) for r in spatial.radius_pairs(probes, cells).collect()}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    expected = {
+        (i, c.grid_lat, c.grid_lng) for i, (lat, lng, r) in enumerate(places) if lat != inf
+        for c in cells.collect() if _haversine(lat, lng, c.grid_lat, c.grid_lng) <= r
+    }
+    assert got == expected
