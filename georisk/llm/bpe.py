@@ -26,7 +26,7 @@ import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +40,7 @@ KEPT_WORDS = 600_000
 KEPT_STATES = 100_000
 KEPT_PAIRS = 300_000
 IDS_AT_ONCE = 4096
+ROWS_AT_ONCE = 256
 
 
 class OddSpace(Exception):
@@ -256,6 +257,13 @@ def token_table(rank_file: bytes) -> dict[int, bytes]:
     return {rank: token for token, rank in read_ranks(rank_file).items()}
 
 
+def small_parts(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in parts of ROWS_AT_ONCE, so that few texts are Python objects at a time."""
+    for batch in rows:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def read_vocabulary(path: str) -> bytes:
     """The vocabulary file, read where the job starts; workers get it as a broadcast of its size."""
     with open(path, "rb") as file:
@@ -266,12 +274,13 @@ def encode(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN, text
     """(doc_id, ids): the packed token ids of every whole text, without special tokens."""
     shared = docs.sparkSession.sparkContext.broadcast(rank_file)
 
-    def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = kept_in_worker(Encoder, shared.value, pattern)
-        for frame in frames:
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "ids": [encoder.encode(t) for t in frame["text"]]})
+        for part in small_parts(rows):
+            ids = pa.array([encoder.encode(t) for t in part["text"].to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([part["doc_id"], ids], ["doc_id", "ids"])
 
-    return docs.select("doc_id", F.col(text).alias("text")).mapInPandas(batches, "doc_id long, ids binary")
+    return docs.select("doc_id", F.col(text).alias("text")).mapInArrow(batches, "doc_id long, ids binary")
 
 
 def decode(encoded: DataFrame, rank_file: bytes) -> DataFrame:
@@ -283,9 +292,10 @@ def decode(encoded: DataFrame, rank_file: bytes) -> DataFrame:
         parts = [decoder.feed(ids[i : i + IDS_AT_ONCE]) for i in range(0, len(ids), IDS_AT_ONCE)]
         return "".join(parts) + decoder.feed([], last=True)
 
-    def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = kept_in_worker(token_table, shared.value)
-        for frame in frames:
-            yield frame.assign(text=[text_of(ids, tokens) for ids in frame["ids"]])
+        for part in small_parts(rows):
+            texts = pa.array([text_of(ids, tokens) for ids in part["ids"].to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], texts], ["doc_id", "ids", "text"])
 
-    return encoded.select("doc_id", "ids").mapInPandas(batches, "doc_id long, ids binary, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(batches, "doc_id long, ids binary, text string")
