@@ -3,9 +3,10 @@
 Very common words say nothing about a text, very rare ones are often slips. Only words whose
 inverse document frequency lies in a chosen band form the lexicon. A single hash over all of
 a text's lexicon words would change with every edit, so each part of the fingerprint uses a
-random piece of the lexicon: those words whose hash begins like the part's seed. The piece
-is halved as long as the text still has a word in it; what is left is sorted and hashed. The
-more words two texts share, the more parts agree, for short and long texts alike.
+random piece of the lexicon: those words whose hash begins with the part's number. The piece
+is halved as long as its lower half has a word of the text; what is left is sorted and hashed.
+A part whose piece has no word of the text takes over the next part that has. The more words
+two texts share, the more parts agree, for short and long texts alike.
 
 Document frequencies are counted over the whole corpus in `BUCKETS` classes of word hashes, so
 what is kept of them has a fixed size. A class also counts the rare words that fall into it,
@@ -18,16 +19,16 @@ table has no lexicon words to exclude; only the named columns are read.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from georisk.llm.words import spaced, split_words
 
 BUCKETS = 1 << 18
-PARTS = 16
+PART_BITS = 4
+PARTS = 1 << PART_BITS
 HASH_BITS = 62
+PIECE = 1 << (HASH_BITS - PART_BITS)  # hashes that begin with the same part number
 MIN_IDF = 3.0  # words in more than a twentieth of the documents are left out
 MAX_IDF = 16.0  # and those in fewer than one of nine million
 
@@ -57,19 +58,39 @@ def lexicon_words(text: Column, kept: bytes) -> Column:
     )
 
 
-def fingerprint(words: Column) -> Column:
-    """The fingerprint of a set of word hashes. `words` should be a stored column: it is read often."""
-    seeds = [int.from_bytes(hashlib.sha256(b"lexicon %d" % i).digest()[:8], "big") >> (64 - HASH_BITS) for i in range(PARTS)]
-    return F.concat_ws(",", *[_part(words, F.lit(seed)) for seed in seeds])
+def piece_words(words: Column) -> Column:
+    """What halving leaves of every part's piece, in order, from the sorted word hashes of a text.
+
+    The first word of a part settles how often its piece is halved, so one walk is enough."""
+    zero = F.lit(0).cast("long")
+    start = F.struct(zero.alias("piece_end"), zero.alias("part_end"), F.array().cast("array<bigint>").alias("kept"))
+
+    def add(a: Column, w: Column) -> Column:
+        inside = w.bitwiseAND(F.lit(PIECE - 1))
+        size = F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(inside)))
+        kept = F.concat(a["kept"], F.array(w)).alias("kept")
+        first = F.struct((w - inside + size).alias("piece_end"), (w - inside + F.lit(PIECE)).alias("part_end"), kept)
+        further = F.struct(a["piece_end"].alias("piece_end"), a["part_end"].alias("part_end"), kept)
+        return F.when(w >= a["part_end"], first).when(w < a["piece_end"], further).otherwise(a)
+
+    return F.aggregate(words, start, add, lambda a: a["kept"])
+
 
+def part_hashes(kept: Column, numbers: Column) -> Column:
+    """A hash for every part, NULL where the text has no word. `numbers` are the parts of the `kept` words."""
 
-def _part(words: Column, seed: Column) -> Column:
-    """Hash of the words in the smallest piece of the lexicon around `seed` that has any."""
-    nearest = F.array_min(F.transform(words, lambda w: w.bitwiseXOR(seed)))
-    # The power of two above the distance, found once and not for every word.
-    edge = F.pow(F.lit(2.0), F.floor(F.log2(nearest + F.lit(1.0))) + 1)
-    pieces = F.transform(F.array(edge), lambda e: F.sort_array(F.filter(words, lambda w: w.bitwiseXOR(seed) < e)))
-    return F.substring(F.lpad(F.hex(F.xxhash64(F.element_at(pieces, 1))), 16, "0"), 1, 8)
+    def of_part(i: Column) -> Column:
+        first = F.array_position(numbers, i)
+        count = F.size(numbers) - F.size(F.array_remove(numbers, i))
+        return F.when(first > 0, F.substring(F.lpad(F.hex(F.xxhash64(F.slice(kept, first.cast("int"), count))), 16, "0"), 1, 8))
+
+    return F.transform(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long")), of_part)
+
+
+def joined_parts(parts: Column) -> Column:
+    """The fingerprint: every part, or the next one that has words."""
+    following = lambda i: F.get(F.array_compact(F.slice(F.concat(parts, parts), i + 1, F.lit(PARTS))), F.lit(0))
+    return F.array_join(F.transform(parts, lambda p, i: F.coalesce(p, following(i), F.lit("0" * 8))), ",")
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -80,5 +101,16 @@ def likeness(a: Column, b: Column) -> Column:
 
 def fingerprints(docs: DataFrame, kept: bytes, *texts: str) -> DataFrame:
     """`docs` with a column <text>_fingerprint for every text column named."""
-    sets = docs.withColumns({f"_{t}_words": lexicon_words(F.col(t), kept) for t in texts})
-    return sets.withColumns({f"{t}_fingerprint": fingerprint(F.col(f"_{t}_words")) for t in texts}).drop(*[f"_{t}_words" for t in texts])
+    # Each step reads the stored column of the one before it more than once.
+    steps = (
+        ("words", lambda t: F.sort_array(lexicon_words(F.col(t), kept))),
+        ("kept", lambda t: piece_words(F.col(f"_{t}_words"))),
+        ("numbers", lambda t: F.transform(f"_{t}_kept", lambda w: F.shiftright(w, HASH_BITS - PART_BITS))),
+        ("parts", lambda t: part_hashes(F.col(f"_{t}_kept"), F.col(f"_{t}_numbers"))),
+    )
+    found = docs
+    for name, step in steps:
+        found = found.withColumns({f"_{t}_{name}": step(t) for t in texts})
+    return found.withColumns({f"{t}_fingerprint": joined_parts(F.col(f"_{t}_parts")) for t in texts}).drop(
+        *[f"_{t}_{name}" for t in texts for name, _ in steps]
+    )
