@@ -101,9 +101,10 @@ def accident_rows(raw: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
 def clean_accidents(raw: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """One row per kept distinct record: the published accident columns.
 
-    Copies of a record are identical, so dropping copies by record_id is exact.
+    Copies of a record are identical in every column, so distinct rows, found by hashing
+    alone, are distinct records.
     """
-    return accident_rows(raw, cfg).select(*ACCIDENT_COLUMNS).dropDuplicates(["record_id"])
+    return accident_rows(raw, cfg).select(*ACCIDENT_COLUMNS).distinct()
 
 
 def reject_reason() -> F.Column:
@@ -123,7 +124,7 @@ def rejected_party_rows(raw: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
 
 def casualty_parse(raw: DataFrame) -> DataFrame:
     """Deaths and injuries of every distinct party record, missing counts as 0."""
-    return raw.select(
+    return raw.select("record_id", "casualties").distinct().select(
         "record_id",
         "casualties",
         labelled_count("casualties", DEATH_LABEL).alias("deaths"),
@@ -131,7 +132,7 @@ def casualty_parse(raw: DataFrame) -> DataFrame:
         (has_labelled_count("casualties", DEATH_LABEL) & has_labelled_count("casualties", INJURY_LABEL)).alias(
             "parsed"
         ),
-    ).dropDuplicates(["record_id"])
+    )
 
 
 def city_extraction(raw: DataFrame) -> DataFrame:

@@ -114,6 +114,36 @@ def with_centres(df: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     )
 
 
+def cell_places(accidents: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """The non-empty cells with their centres and no measures."""
+    return with_centres(accidents.select(*CELL_KEYS).distinct(), cfg)
+
+
+def score_trend(monthly: DataFrame) -> DataFrame:
+    """Change of every cell's score from one calendar month to the next.
+
+    `monthly` has month, cell indexes, centres and risk_score. Months 1 to 12 are compared
+    with the month before, where both have cells; a cell absent from one of them scores 0.0
+    there. Every score is sent to its own month and the next, so one grouping pairs them."""
+    scores = monthly.filter(F.col("month").between(1, 12))
+    months = scores.select("month").distinct()
+    compared = months.join(months.select((F.col("month") + 1).alias("month")), "month")
+    roles = F.array(
+        F.struct(F.col("month").alias("month"), F.lit(None).cast("double").alias("before"), F.col("risk_score").alias("now")),
+        F.struct((F.col("month") + 1).alias("month"), F.col("risk_score").alias("before"), F.lit(None).cast("double").alias("now")),
+    )
+    sent = scores.select(*CELL_KEYS, "grid_lat", "grid_lng", F.explode(roles).alias("r")).select(
+        *CELL_KEYS, "grid_lat", "grid_lng", "r.*"
+    )
+    paired = sent.join(F.broadcast(compared), "month", "left_semi").groupBy("month", *CELL_KEYS, "grid_lat", "grid_lng").agg(
+        F.coalesce(F.max("before"), F.lit(0.0)).alias("previous_score"), F.coalesce(F.max("now"), F.lit(0.0)).alias("score")
+    )
+    change = F.round(F.col("score") - F.col("previous_score"), 1)
+    return paired.select(
+        "grid_lat", "grid_lng", "month", "previous_score", "score", change.alias("change"), (change > 0).alias("worse")
+    )
+
+
 def months_text(months: Column) -> Column:
     """Distinct months ascending, comma-joined; an empty set gives ""."""
     return F.array_join(F.array_sort(months), ",")
@@ -140,18 +170,26 @@ def risk_grid(accidents: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
 
 
 def simple_grid(accidents: DataFrame, cfg: RiskConfig = DEFAULT, scope: Sequence[str] = ()) -> DataFrame:
-    """A lighter grid (accidents, deaths, injuries, fatal count, raw and normalised score,
+    """A lighter grid (accidents, deaths, injuries, counts by severity, raw and normalised score,
     band) per (scope, cell), each scope scored against its own worst cell."""
     return with_centres(score_cells(simple_cells(accidents, cfg, scope), cfg, scope), cfg)
 
 
-def simple_cells(accidents: DataFrame, cfg: RiskConfig = DEFAULT, scope: Sequence[str] = ()) -> DataFrame:
-    """Unscored cells of the lighter grid, with their raw score."""
+def simple_cells(
+    accidents: DataFrame, cfg: RiskConfig = DEFAULT, scope: Sequence[str] = (), by_severity: bool = True
+) -> DataFrame:
+    """Unscored cells of the lighter grid, with their raw score.
+
+    Without `by_severity` the severity column is not read and its counts are absent."""
+    severity = [
+        _count_when(F.col("severity") == FATAL_CLASS).alias("a1_fatal_count"),
+        _count_when(F.col("severity") == INJURY_CLASS).alias("a2_injury_count"),
+    ]
     cells = accidents.groupBy(*scope, *CELL_KEYS).agg(
         F.count(F.lit(1)).alias("total_accidents"),
         F.sum("deaths").cast("long").alias("total_deaths"),
         F.sum("injuries").cast("long").alias("total_injuries"),
-        _count_when(F.col("severity") == FATAL_CLASS).alias("a1_fatal_count"),
+        *(severity if by_severity else []),
     )
     return cells.withColumn(
         "risk_score_raw",

@@ -100,20 +100,22 @@ def riskiest_cells(grid: DataFrame, n: int = 10) -> DataFrame:
 def hotspots(grid: DataFrame, top: int | None = None, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """The top cells by rounded risk score, shaped for the hotspot answer.
 
-    `top` defaults to 20 and is clamped to [0, 100]; ties by grid_lat then grid_lng.
+    `top` defaults to 20 and is clamped to [0, 100]; ties by grid_lat then grid_lng. A grid
+    without bands or without counts by severity answers N/A and 0.
     """
+    found = lambda name, absent: F.coalesce(F.col(name), F.lit(absent)) if name in grid.columns else F.lit(absent)
     n = cfg.hotspot_default if top is None else top
     n = min(max(n, 0), cfg.hotspot_cap)
     shaped = grid.select(
         F.round("grid_lat", 4).alias("grid_lat"),
         F.round("grid_lng", 4).alias("grid_lng"),
         F.round("risk_score", 1).alias("risk_score"),
-        F.coalesce(F.col("risk_level"), F.lit("N/A")).alias("risk_level"),
+        found("risk_level", "N/A").alias("risk_level"),
         "total_accidents",
         "total_deaths",
         "total_injuries",
-        F.coalesce(F.col("a1_fatal_count"), F.lit(0)).cast("long").alias("a1_fatal_count"),
-        F.coalesce(F.col("a2_injury_count"), F.lit(0)).cast("long").alias("a2_injury_count"),
+        found("a1_fatal_count", 0).cast("long").alias("a1_fatal_count"),
+        found("a2_injury_count", 0).cast("long").alias("a2_injury_count"),
     )
     return shaped.orderBy(F.desc("risk_score"), F.asc("grid_lat"), F.asc("grid_lng")).limit(n)
 

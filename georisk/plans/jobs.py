@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from georisk.config import DEFAULT, FINE, RiskConfig
-from georisk.operators import approx, clean, clusters, grid, hotspot_stats, models, quality, spatial, stats
+from georisk.operators import approx, billing, clean, clusters, grid, hotspot_stats, models, quality, spatial, stats
 from georisk.plans.build import publish
 from georisk.schemas import PUBLISHED
 from georisk.sources import delivery, sinks, tables
@@ -30,22 +30,21 @@ def _accidents(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAULT) ->
     return clean.accident_rows(_raw(spark, data_dir), cfg)
 
 
-def _grid_cells(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    """The scored grid with cell indexes. The cell aggregates are staged once, so the
+def _simple_grid(
+    spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAULT, scope=(), accidents=None, by_severity: bool = True
+) -> DataFrame:
+    """The lighter scored grid with cell indexes. The cell aggregates are staged once, so the
     raw rows are scanned and shuffled once although scoring reads the cells twice."""
-    return grid.finish_cells(stage(grid.aggregate_cells(_accidents(spark, data_dir, cfg), cfg), "cells"), cfg)
-
-
-def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _grid_cells(spark, data_dir).select(*grid.GRID_COLUMNS)
-
-
-def _simple_grid(spark: SparkSession, data_dir: str, cfg: RiskConfig, scope=(), accidents=None) -> DataFrame:
     acc = _accidents(spark, data_dir, cfg) if accidents is None else accidents
-    cells = stage(grid.simple_cells(acc, cfg, scope), "cells")
+    cells = stage(grid.simple_cells(acc, cfg, scope, by_severity), "cells")
     return grid.with_centres(grid.score_cells(cells, cfg, scope), cfg)
 
 
+def _scored_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored grid without counts by severity, for jobs that need totals and scores alone."""
+    return _simple_grid(spark, data_dir, by_severity=False)
+
+
 # Cleaning ------------------------------------------------------------------------
 
 
@@ -69,7 +68,7 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     one (record_id, reason) row per dropped record, read back from it."""
     path = new_run_dir(spark, "quarantine")
     clean.rejected_party_rows(_raw(spark, data_dir)).write.parquet(path)
-    return spark.read.parquet(path).select("record_id", "reason").dropDuplicates(["record_id"])
+    return spark.read.parquet(path).select("record_id", "reason").distinct()
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,12 +122,18 @@ def monthly_risk_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cell_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells whose monthly score rose or fell against the month before."""
+    acc = _accidents(spark, data_dir).filter(F.col("month").between(1, 12))
+    return grid.score_trend(stage(_simple_grid(spark, data_dir, DEFAULT, ["month"], acc, False), "monthly-scores"))
+
+
 def score_shift(spark: SparkSession, data_dir: str, cutoff: str = "2025-07-01 00:00:00") -> DataFrame:
     """Cell scores and bands from rows loaded before the cutoff against the full grid."""
     raw = _raw(spark, data_dir)
     early = clean.accident_rows(raw.filter(F.col("loaded_at") < F.lit(cutoff).cast("timestamp")))
-    before = grid.finish_cells(stage(grid.aggregate_cells(early), "cells"))
-    after = grid.finish_cells(stage(grid.aggregate_cells(clean.accident_rows(raw)), "cells"))
+    before = _simple_grid(spark, data_dir, accidents=early, by_severity=False)
+    after = _scored_places(spark, data_dir)
     b = before.select(
         "grid_lat", "grid_lng", F.col("risk_score").alias("score_before"),
         F.col("risk_level").alias("level_before"), F.col("total_accidents").alias("_acc_before"),
@@ -154,17 +159,17 @@ def delivery_merge_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gi_star_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Getis-Ord Gi* of each cell's raw score over its 3x3 neighbourhood."""
-    return hotspot_stats.gi_star(_grid_cells(spark, data_dir))
+    return hotspot_stats.gi_star(_scored_places(spark, data_dir))
 
 
 def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected areas of adjacent HIGH and MEDIUM cells."""
-    return clusters.hotspot_clusters(spark, _grid_cells(spark, data_dir))
+    return clusters.hotspot_clusters(spark, _scored_places(spark, data_dir))
 
 
 def fatal_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells with fatal accidents, ranked by deaths then accidents."""
-    return stats.fatal_cells(_grid(spark, data_dir))
+    return stats.fatal_cells(_simple_grid(spark, data_dir))
 
 
 def cell_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +205,7 @@ def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def riskiest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.riskiest_cells(_grid(spark, data_dir))
+    return stats.riskiest_cells(_simple_grid(spark, data_dir))
 
 
 def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,19 +213,19 @@ def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.hotspots(_grid(spark, data_dir))
+    return stats.hotspots(_simple_grid(spark, data_dir))
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.dataset_summary(_grid(spark, data_dir))
+    return stats.dataset_summary(_simple_grid(spark, data_dir))
 
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.risk_distribution(_grid(spark, data_dir))
+    return stats.risk_distribution(_simple_grid(spark, data_dir))
 
 
 def overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.overview_report(_grid(spark, data_dir), stats.city_stats(_accidents(spark, data_dir)))
+    return stats.overview_report(_simple_grid(spark, data_dir), stats.city_stats(_accidents(spark, data_dir)))
 
 
 def party_type_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,7 +288,7 @@ def approx_distinct_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_risk_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.risk_percentiles(_grid(spark, data_dir))
+    return approx.risk_percentiles(_scored_places(spark, data_dir))
 
 
 def approx_top_causes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,11 +398,11 @@ def probe_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spatial.location_risk(_locations(spark, data_dir), _grid_cells(spark, data_dir))
+    return spatial.location_risk(_locations(spark, data_dir), _scored_places(spark, data_dir))
 
 
 def location_risk_fine_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells = _simple_grid(spark, data_dir, FINE)
+    cells = _simple_grid(spark, data_dir, FINE, by_severity=False)
     scored = spatial.location_risk(_locations(spark, data_dir), cells, FINE, nearest_cell=False)
     return scored.select(
         "probe_id", "lat", "lng", "radius_km", "is_valid", "risk_score", "max_risk_score", "risk_level",
@@ -406,26 +411,31 @@ def location_risk_fine_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def radius_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spatial.location_pairs(_locations(spark, data_dir), _grid_cells(spark, data_dir))
+    return spatial.location_pairs(_locations(spark, data_dir), grid.cell_places(_accidents(spark, data_dir)))
 
 
 def nearest_cell(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spatial.nearest_cells(_locations(spark, data_dir), _grid_cells(spark, data_dir))
+    return spatial.nearest_cells(_locations(spark, data_dir), _scored_places(spark, data_dir))
 
 
 def probes_without_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spatial.probes_without_cells(_locations(spark, data_dir), _grid_cells(spark, data_dir))
+    return spatial.probes_without_cells(_locations(spark, data_dir), grid.cell_places(_accidents(spark, data_dir)))
 
 
 def point_cell_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spatial.point_cell_lookup(_locations(spark, data_dir), _grid_cells(spark, data_dir))
+    return spatial.point_cell_lookup(_locations(spark, data_dir), _scored_places(spark, data_dir))
 
 
 def account_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     locs = _locations(spark, data_dir)
-    scored = spatial.location_risk(locs, _grid_cells(spark, data_dir))
+    scored = spatial.location_risk(locs, _scored_places(spark, data_dir))
     return spatial.account_exposure(locs, scored)
 
 
 def cell_neighbourhood_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spatial.cell_neighbourhood_risk(_grid_cells(spark, data_dir))
+    return spatial.cell_neighbourhood_risk(_scored_places(spark, data_dir))
+
+
+def billable_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly usage per account, with double submissions charged once."""
+    return billing.billable_requests(_locations(spark, data_dir))

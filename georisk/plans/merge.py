@@ -107,6 +107,8 @@ class GridStore:
         jvm = spark.sparkContext._jvm
         self._path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        # Folders of versions that were never finished stay as they are; new ones get higher numbers.
+        self.latest = 0
         self.version, self.merged = self._load()
 
     def _version_dir(self, v: int) -> str:
@@ -120,7 +122,9 @@ class GridStore:
         if not self._fs.exists(store):
             return 0, set()
         names = [s.getPath().getName() for s in self._fs.listStatus(store)]
-        for v in sorted((int(n[1:]) for n in names if n.startswith("v")), reverse=True):
+        versions = sorted((int(n[1:]) for n in names if n.startswith("v")), reverse=True)
+        self.latest = max(versions, default=0)
+        for v in versions:
             if self._fs.exists(self._ledger_file(v)):
                 stream = self._fs.open(self._ledger_file(v))
                 reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
@@ -137,7 +141,7 @@ class GridStore:
         return 0, set()
 
     def _write_ledger(self, v: int, merged: set[str]) -> None:
-        out = self._fs.create(self._ledger_file(v), True)
+        out = self._fs.create(self._ledger_file(v), False)
         out.write(bytearray("\n".join(sorted(merged)) + "\n", "utf-8"))
         out.close()
 
@@ -156,9 +160,9 @@ class GridStore:
         if key in self.merged:
             return False
         delta = totals.filter(F.col("loaded_at") == F.lit(delivery)).drop("loaded_at")
-        v = self.version + 1
+        v = self.latest = self.latest + 1
         merged = combine(self.cells(totals), delta)
-        publishable(merged, self.cfg).write.mode("overwrite").parquet(f"{self._version_dir(v)}/cells")
+        publishable(merged, self.cfg).write.parquet(f"{self._version_dir(v)}/cells")
         self._write_ledger(v, self.merged | {key})
         self.version, self.merged = v, self.merged | {key}
         return True

@@ -726,7 +726,41 @@ files_rows AS (
 
 RISK_GRID_FROM_FILES_SQL = _grid_from_files()
 
+CELL_RISK_TREND_SQL = f"""
+WITH m AS (SELECT * FROM ({MONTHLY_RISK_GRID_SQL}) WHERE month BETWEEN 1 AND 12),
+paired AS (
+  SELECT COALESCE(a.grid_lat, b.grid_lat) AS grid_lat, COALESCE(a.grid_lng, b.grid_lng) AS grid_lng,
+    CAST(COALESCE(a.month, b.month + 1) AS INT) AS month,
+    COALESCE(b.risk_score, 0.0) AS previous_score, COALESCE(a.risk_score, 0.0) AS score
+  FROM m a FULL JOIN m b ON a.month = b.month + 1 AND a.grid_lat = b.grid_lat AND a.grid_lng = b.grid_lng
+)
+SELECT *, ROUND(score - previous_score, 1) AS change, ROUND(score - previous_score, 1) > 0 AS worse
+FROM paired WHERE month IN (SELECT month FROM m) AND month - 1 IN (SELECT month FROM m)
+"""
+
+BILLABLE_REQUESTS_SQL = """
+WITH r AS (
+  SELECT probe_id, account_id, client_ref, lat, lng, COALESCE(radius_km, 1.0) AS radius_km, requested_at,
+    COALESCE(NOT isnan(lat) AND NOT isnan(lng), FALSE) AS is_valid
+  FROM locations
+), judged AS (
+  SELECT account_id, requested_at, is_valid, is_valid AND EXISTS (
+    SELECT 1 FROM r e WHERE e.is_valid AND e.account_id IS NOT DISTINCT FROM r.account_id
+      AND e.client_ref IS NOT DISTINCT FROM r.client_ref AND e.lat = r.lat AND e.lng = r.lng AND e.radius_km = r.radius_km
+      AND (e.requested_at < r.requested_at OR (e.requested_at = r.requested_at AND e.probe_id < r.probe_id))
+      AND e.requested_at >= r.requested_at - INTERVAL 120 SECOND
+  ) AS is_repeat
+  FROM r
+)
+SELECT account_id, CAST(date_trunc('month', requested_at) AS DATE) AS month, COUNT(*) AS requests,
+  COUNT(*) FILTER (NOT is_valid) AS refused, COUNT(*) FILTER (is_repeat) AS repeats,
+  COUNT(*) FILTER (is_valid AND NOT is_repeat) AS billable
+FROM judged GROUP BY ALL
+"""
+
 QUERIES: dict[str, str] = {
+    "cell_risk_trend": CELL_RISK_TREND_SQL,
+    "billable_requests": BILLABLE_REQUESTS_SQL,
     "clean_accidents": CLEAN_ACCIDENTS_SQL,
     "risk_grid_build": RISK_GRID_SQL,
     "delivery_merge_grid": RISK_GRID_SQL,
