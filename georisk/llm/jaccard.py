@@ -222,7 +222,7 @@ def near_copies(
     links = compared(first.select(F.least("a_node", "b_node").alias("a_node"), F.greatest("a_node", "b_node").alias("b_node")))
     labels = labelled(links)
     placed = members.select("mark", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    mixed = placed.groupBy("mark").agg(F.min("label").alias("l"), F.max("label").alias("h"), F.count(F.lit(1)).alias("n")).filter("l < h and n > 2")
+    mixed = placed.groupBy("mark").agg(F.min("label").alias("l"), F.max("label").alias("h")).filter("l < h")
     open_ = stage(
         placed.join(mixed.select("mark"), "mark").join(nodes.select("node", "n_shingles", "parity"), "node"), "open-members"
     )
