@@ -1,25 +1,31 @@
 """Which licences a text grants, read from its sentences.
 
-A licence notice is a sequence of set phrases. Every sentence is normalised (lower case,
-single spaces, no punctuation around words) and looked up among known licence sentences.
-The identifiers found, in text order, are then matched against rules: a licence is
-recognised where the identifiers of its rule stand next to each other in that order.
+A licence notice is a sequence of set phrases. The text is normalised (lower case, single
+spaces, no punctuation around words) and searched for known licence sentences. Each must begin
+where a sentence or line begins and end where one ends; in between, the text may be wrapped,
+commented out or punctuated in any way. The identifiers found, in text order, are then matched
+against rules: a licence is recognised where the identifiers of its rule stand next to each
+other in that order.
 
-Line breaks end a sentence unless the next line goes on in lower case. Only texts with a
-word that every known sentence shares some form of are taken apart, and only recognised
-sentences are shuffled. Defined results for unusual input: NULL, empty and licence-free
-texts have no row; repeated notices count once; an empty table gives an empty result;
-columns other than the named ones are not read.
+A line that goes on in lower case continues the one before it. Only texts with a word that
+every known sentence shares some form of are searched, and only recognised sentences are
+shuffled. Defined results for unusual input: NULL, empty and licence-free texts have no row;
+repeated notices count once; an empty table gives an empty result; columns other than the
+named ones are not read.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Known sentences by identifier, normalised.
 SENTENCES = {
     "apache-notice": "licensed under the apache license version 2.0",
+    "apache-notice-2": "licensed under the apache license version 2.0 the license",
+    "apache-notice-3": "the asf licenses this file to you under the apache license version 2.0 the license",
     "apache-compliance": "you may not use this file except in compliance with the license",
     "mit-notice": "released under the mit license",
     "mit-notice-2": "this project is licensed under the mit license",
@@ -35,7 +41,7 @@ SENTENCES = {
 }
 # Licence: sequences of identifiers that each show it.
 RULES = {
-    "Apache-2.0": (("apache-notice",), ("apache-notice", "apache-compliance")),
+    "Apache-2.0": (("apache-notice",), ("apache-notice-2",), ("apache-notice-3",)),
     "MIT": (("mit-notice",), ("mit-notice-2",), ("mit-condition", "as-is")),
     "GPL-3.0": (("gpl3-notice",), ("gpl-free",)),
     "CC-BY-NC-4.0": (("cc-by-nc-notice",),),
@@ -45,12 +51,19 @@ RULES = {
 HINT = r"(?i)licen[sc]|copyright|redistribut|warrant"
 
 
+# Words that open a comment line; other comment markers are punctuation.
+COMMENT = r"(?im)^[ \t]*(?:dnl|rem)[ \t]+"
+
+
 def sentences(text: Column) -> Column:
-    """The normalised sentences of a text, in order."""
-    joined = F.regexp_replace(text, r"(?<![.:!?;])\r?\n[ \t]*(?=[a-z(])", " ")
-    parts = F.split(joined, r"[\r\n]+|(?<=[.:!?;])\s+")
-    plain = lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}./+-]+|(?<![\p{L}\p{N}])[./+-]+|[./+-]+(?![\p{L}\p{N}])", " "))
-    return F.transform(parts, lambda s: F.regexp_replace(plain(s), " +", " "))
+    """The known sentences in a text, normalised and in order."""
+    joined = F.regexp_replace(F.regexp_replace(text, COMMENT, ""), r"(?<![.:!?;])\r?\n[ \t]*(?=[a-z(])", " ")
+    lines = F.regexp_replace(F.concat(F.lit("\n"), joined, F.lit("\n")), r"[\r\n]+|(?<=[.:!?;])\s+", "\n")
+    plain = F.regexp_replace(F.lower(lines), r"[^\p{L}\p{N}./+\n-]+|(?<![\p{L}\p{N}])[./+-]+|[./+-]+(?![\p{L}\p{N}])", " ")
+    single = F.regexp_replace(F.regexp_replace(plain, r" *\n[ \n]*", "\n"), " +", " ")
+    known = "|".join(r"[ \n]".join(map(re.escape, s.split())) for s in sorted(SENTENCES.values(), key=len, reverse=True))
+    found = F.regexp_extract_all(single, F.lit(rf"(?<=\n)(?:{known})(?=\n)"), F.lit(0))
+    return F.transform(found, lambda s: F.translate(s, "\n", " "))
 
 
 def recognise(docs: DataFrame, text: str = "text") -> DataFrame:
