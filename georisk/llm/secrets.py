@@ -102,17 +102,19 @@ def by_document(docs: DataFrame, found: DataFrame) -> DataFrame:
 def mask_live(docs: DataFrame, owner: str = "source", text: str = "text") -> DataFrame:
     """`docs` with the values of live-looking secrets replaced by a fixed mask; examples stay."""
     live = find_secrets(docs, owner, text).filter("live").groupBy(F.col("doc_id").alias("_doc")).agg(
-        F.sort_array(F.collect_set(F.struct("value_start", "end")), asc=False).alias("_spans")
+        F.sort_array(F.collect_set(F.struct("value_start", "end"))).alias("_spans")
     )
-    # From the last span to the first, so that earlier places keep their numbers. A span that reaches into
-    # the one after it is masked up to there.
-    start = F.struct(F.col(text).alias("text"), F.length(text).alias("edge"))
+    # Spans that overlap or lie in each other are masked as one.
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
 
     def cut(a: Column, s: Column) -> Column:
-        end = F.least(s["end"], a["edge"])
-        kept = F.concat(F.substring(a["text"], F.lit(1), s["value_start"]), F.lit(MASK), F.substring(a["text"], end + 1, F.length(a["text"])))
-        inside = s["value_start"] >= end
-        return F.struct(F.when(inside, a["text"]).otherwise(kept).alias("text"), F.least(s["value_start"], a["edge"]).alias("edge"))
-
-    masked = F.when(F.col("_spans").isNotNull(), F.aggregate("_spans", start, cut, lambda a: a["text"])).otherwise(F.col(text))
+        between = F.substring(F.col(text), a["end"] + 1, s["value_start"] - a["end"])
+        apart = s["value_start"] >= a["end"]
+        return F.struct(
+            F.when(apart, F.concat(a["text"], between, F.lit(MASK))).otherwise(a["text"]).alias("text"),
+            F.greatest(a["end"], s["end"]).alias("end"),
+        )
+
+    rest = lambda a: F.concat(a["text"], F.substring(F.col(text), a["end"] + 1, F.length(text)))
+    masked = F.when(F.col("_spans").isNotNull(), F.aggregate("_spans", start, cut, rest)).otherwise(F.col(text))
     return docs.join(live, docs["doc_id"] == live["_doc"], "left").withColumn(text, masked).select(*docs.columns)
