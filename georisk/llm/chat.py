@@ -1,18 +1,19 @@
 """Conversations cut into training windows of limited length.
 
-Running sums of the turns' tokens place every turn: a window takes the turns that begin
-within its share of the sum, so no turn is ever cut, and only a window's last turn may run
-over the budget. The system turn is retained in every window, and the last turns before a
-window are repeated in it up to a limited number of tokens. What is repeated is masked: the
-loss covers every assistant turn in exactly one window.
+A fold over the lengths of a conversation's turns finds where windows begin: each takes turns
+as long as they fit the budget, together with all that is repeated in it. The system turn is
+repeated in every window, and the last turns before a window up to a limited number of tokens,
+fewer if its first new turn needs the room. No turn is ever cut. What is repeated is masked:
+the loss covers every assistant turn in exactly one window.
 
 A turn is written as <s>role, line break, text</s>. Strings that control this or another
 common template lose their meaning inside a text by a backslash, which `unescape` takes out
 again; texts that already hold such backslashes get one more.
 
 Defined results for unusual input: NULL texts and roles are empty; turns are ordered by turn,
-role and text, NULL first; repeated rows are turns of their own; a single turn beyond the
-budget has a window to itself; an empty table gives an empty result; only conv_id, turn, role
+role and text, NULL first; repeated rows are turns of their own; a turn that doesn't fit the
+budget beside the system turn shares its window with that alone, and only such a window is over
+the budget; an empty table gives an empty result; only conv_id, turn, role
 and text are read.
 """
 
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 OPEN, CLOSE = "<s>", "</s>"
+TURN_TOKENS = 4  # for role and marks
 _CONTROL = r"(?=/?(?:s>|INST\]|SYS>>)|\|)"
 
 
@@ -35,6 +37,34 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[]\\*)\\{_CONTROL}", "$1")
 
 
+def tokens(text: Column) -> Column:
+    """An estimate of a turn's tokens, those around the text included."""
+    return (F.ceil(F.octet_length(text) / 4) + TURN_TOKENS).cast("long")
+
+
+def _cuts(turns: Column, systems: Column, room: Column, history: int) -> Column:
+    """Where windows begin: the places of each one's first repeated and first new turn.
+
+    `turns` holds (place, end, tokens) in order, the first `systems` of them system turns; `room`
+    is what a window has for the others."""
+    most = history // TURN_TOKENS  # turns in the history
+
+    def add(a: Column, t: Column) -> Column:
+        start = t["end"] - t["tokens"]
+        spare = F.least(F.lit(history), room - t["tokens"])
+        before = F.slice(turns, F.greatest(t["place"] - most, F.lit(1)), F.least(t["place"] - 1, F.lit(most)))
+        back = F.filter(before, lambda b: (b["place"] > systems) & (b["end"] - b["tokens"] >= start - spare))
+        first = F.get(back, F.lit(0))
+        begun = F.struct(
+            (room + F.coalesce(first["end"] - first["tokens"], start)).alias("edge"),
+            F.concat(a["cuts"], F.array(F.struct(F.coalesce(first["place"], t["place"]).alias("back"), t["place"].alias("new")))).alias("cuts"),
+        )
+        return F.when((t["place"] > systems + 1) & (t["end"] > a["edge"]), begun).otherwise(a)
+
+    whole = F.array(F.struct(F.lit(1).alias("back"), F.lit(1).alias("new")))
+    return F.aggregate(turns, F.struct(room.alias("edge"), whole.alias("cuts")), add, lambda a: a["cuts"])
+
+
 def windows(conversations: DataFrame, budget: int = 1024, history: int = 256) -> DataFrame:
     """(conv_id, window, n_turns, n_repeated, text, loss): the windows of every conversation.
 
@@ -43,29 +73,36 @@ def windows(conversations: DataFrame, budget: int = 1024, history: int = 256) ->
     if not 0 <= history <= budget:
         raise ValueError("history must lie between 0 and the budget")
     conv = Window.partitionBy("conv_id")
-    ordered = conv.orderBy("turn", "role", "text")
     turns = conversations.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
-    ).withColumn("place", F.row_number().over(ordered))
+    ).withColumn("place", F.row_number().over(conv.orderBy("turn", "role", "text")))
+    # Turn `place` ends `end` tokens into the conversation; a system turn at its start counts apart.
     system = (F.col("place") == 1) & (F.col("role") == "system")
-    tokens = F.when(system, 0).otherwise(F.ceil(F.octet_length("text") / 4) + 4)
-    placed = (
-        turns.withColumns({"system": system, "tokens": tokens.cast("long")})
-        .withColumn("start", F.sum("tokens").over(conv.orderBy("place")) - F.col("tokens"))
-        .withColumn("window", F.dense_rank().over(conv.orderBy(F.floor(F.col("start") / budget))))
-        .withColumn("next_start", F.min("start").over(conv.orderBy("window").rangeBetween(1, Window.unboundedFollowing)))
-        .withColumn("last", F.max("window").over(conv))
+    lengths = turns.select("conv_id", "place", system.alias("system"), tokens("text").alias("tokens")).withColumn(
+        "end", F.sum(F.when(F.col("system"), 0).otherwise(F.col("tokens"))).over(conv.orderBy("place"))
+    )
+    folded = lengths.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct("place", "end", "tokens"))).alias("t"),
+        F.max(F.col("system").cast("int")).alias("systems"),
+        F.coalesce(F.max(F.when(F.col("system"), F.col("tokens"))), F.lit(0)).alias("system_tokens"),
+    ).withColumn("cuts", _cuts(F.col("t"), F.col("systems"), budget - F.col("system_tokens"), history))
+    cut = lambda c, i: F.struct(
+        (i + 1).alias("window"), c["back"].alias("back"), c["new"].alias("new"),
+        F.coalesce(F.get("cuts", i + 1)["new"] - 1, F.size("t")).alias("last"),
     )
-    # A window, and whether the turn is repeated there.
-    use = lambda window, repeated: F.struct(window.cast("int").alias("window"), F.lit(repeated).alias("repeated"))
-    later = F.when(F.col("system"), F.transform(F.sequence(F.lit(2), F.greatest("last", F.lit(2))), lambda k: use(k, True))).when(
-        F.col("next_start") - F.col("start") <= history, F.array(use(F.col("window") + 1, True))
+    again = F.when((F.col("systems") == 1) & (F.col("c.window") > 1), F.array(F.lit(1))).otherwise(F.array().cast("array<int>"))
+    uses = (
+        folded.select("conv_id", "systems", F.explode(F.transform("cuts", cut)).alias("c"))
+        .select("conv_id", "c.window", "c.new", F.explode(F.concat(again, F.sequence("c.back", "c.last"))).alias("place"))
+        .select("conv_id", "place", F.struct("window", (F.col("place") < F.col("new")).alias("repeated")).alias("use"))
     )
-    uses = F.filter(F.concat(F.array(use(F.col("window"), False)), F.coalesce(later, F.array())), lambda u: u["window"] <= F.col("last"))
+    # A NULL conv_id is a conversation too.
+    u = uses.withColumnsRenamed({"conv_id": "_conv", "place": "_place"})
+    placed = turns.join(u, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("place") == F.col("_place")))
     head = F.concat(F.lit(OPEN), escape(F.col("role")), F.lit("\n"))
     body = escape(F.col("text"))
     turn = F.struct("place", F.col("use.repeated").alias("repeated"), "role", head.alias("head"), body.alias("body"))
-    grouped = placed.select("*", F.explode(uses).alias("use")).groupBy("conv_id", F.col("use.window").alias("window")).agg(
+    grouped = placed.groupBy("conv_id", F.col("use.window").alias("window")).agg(
         F.sort_array(F.collect_list(turn)).alias("turns")
     )
     learn = lambda t: ~t["repeated"] & (t["role"] == "assistant")
