@@ -14,6 +14,9 @@ first each with the outermost two that it meets; then, since similarity isn't tr
 in different components. Before two sets are fetched for the exact count, 512 parity bits of
 each must allow the similarity: every unequal bit proves an unequal element.
 
+Links lie within components. So once these are known, a document's links are counted by
+comparing all sets of its component, in pairs of blocks that are spread over the tasks.
+
 A document's shingles are its distinct runs of `SHINGLE` words, with A to Z in lower case; with
 fewer words, all of them are one. Defined results for unusual input: NULL, empty and blank
 texts have no shingles and link with nothing; repeated rows of a doc_id count as copies; an
@@ -41,6 +44,8 @@ PERCENT = 85
 BAND = 1.5  # upper by lower end of a size band
 PARITY_BITS = 512
 FEW = 4  # up to so many differences, subsets of two parts are enumerated
+BLOCK = 512  # sets of a component in one block, more where there would be over MOST_BLOCKS
+MOST_BLOCKS = 32  # each set is sent to as many tasks as its component has blocks
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
@@ -121,7 +126,9 @@ def summaries(docs: DataFrame, length: int, text: str) -> DataFrame:
                 s = shingle_hashes(value, length)
                 odd = np.packbits(np.bincount((s & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1).view(np.int64)
                 rows.append((doc_id, len(s), xxhash.xxh3_64_intdigest(s.tobytes()) >> 1 if len(s) else None, odd))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "node", "parity"]).astype({"node": "Int64"})
+            found = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "node", "parity"])
+            # Made from the integers themselves: beside a missing one, the frame holds them as rounded floats.
+            yield found.assign(node=pd.array([row[2] for row in rows], dtype="Int64"))
 
     return docs.select("doc_id", F.col(text).alias("text")).mapInPandas(
         batches, "doc_id long, n_shingles long, node long, parity array<long>"
@@ -180,18 +187,75 @@ def verified(docs: DataFrame, pairs: DataFrame, percent: int, length: int, text:
     )
 
 
+def similar_rows(xs: list[np.ndarray], ys: list[np.ndarray], weights: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, int]]:
+    """For every set of `xs`, which of `ys` are similar enough and the sum of their weights."""
+    sizes = np.array([len(y) for y in ys])
+    elements, owners = np.concatenate(ys), np.repeat(np.arange(len(ys)), sizes)
+    order = np.argsort(elements, kind="stable")
+    elements, owners = elements[order], owners[order]
+    for x in xs:
+        low, high = np.searchsorted(elements, x, "left"), np.searchsorted(elements, x, "right")
+        times = high - low
+        places = np.arange(times.sum()) + np.repeat(low - np.cumsum(times) + times, times)
+        both = np.bincount(owners[places], minlength=len(ys))
+        alike = 100 * both >= percent * (len(x) + sizes - both)
+        yield alike, int(weights[alike].sum())
+
+
+def link_counts(docs: DataFrame, members: DataFrame, percent: int, length: int, text: str) -> DataFrame:
+    """(node, n_linked): how many rows have a set similar to the node's, its own included.
+
+    `members` has node, doc, n_rows, label and n_sets, the number of sets with that label."""
+
+    def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found = [shingle_hashes(t, length).tobytes() for t in frame["text"]]
+            yield pd.DataFrame({"node": [xxhash.xxh3_64_intdigest(s) >> 1 for s in found], "shingles": found})
+
+    def count(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.drop_duplicates("node")  # repeated rows of a doc_id
+        first = frame[frame["block"] == frame["i"]]
+        second = frame[frame["block"] == frame["j"]]
+        if first.empty or second.empty:
+            return pd.DataFrame({"node": [], "n": []}).astype("int64")
+        xs, ys = ([np.frombuffer(s, np.uint64) for s in part["shingles"]] for part in (first, second))
+        own, back = [], np.zeros(len(second), np.int64)
+        for (alike, n), weight in zip(similar_rows(xs, ys, second["n_rows"].to_numpy(), percent), first["n_rows"]):
+            own.append(n)
+            back[alike] += weight
+        found = pd.DataFrame({"node": first["node"], "n": own})
+        if frame["i"].iat[0] == frame["j"].iat[0]:
+            return found
+        return pd.concat([found, pd.DataFrame({"node": second["node"], "n": back})])
+
+    ids = ids_for_join(members.select(F.col("doc").alias("doc_id")), "linked-documents")
+    texts = docs.select("doc_id", F.col(text).alias("text")).join(ids, "doc_id", "left_semi")
+    blocks = F.least(F.ceil(F.col("n_sets") / BLOCK), F.lit(MOST_BLOCKS)).cast("int")
+    placed = members.select("node", "n_rows", "label", blocks.alias("blocks")).withColumn("block", F.pmod(F.hash("node"), "blocks"))
+    return (
+        texts.mapInPandas(sets, "node long, shingles binary")
+        .join(placed, "node")
+        .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .select("label", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "node", "n_rows", "shingles")
+        .groupBy("label", "i", "j")
+        .applyInPandas(count, "node long, n long")
+        .groupBy("node")
+        .agg(F.sum("n").alias("n_linked"))
+    )
+
+
 def near_copies(
     docs: DataFrame, percent: int = PERCENT, length: int = SHINGLE, text: str = "text"
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id, n_links) of every document.
 
-    component_id is the smallest doc_id reachable by links, its own included; n_links counts the
-    verified links of its set to other sets."""
+    component_id is the smallest doc_id reachable by links, its own included; n_links counts all
+    other documents that are similar enough, equal ones included."""
     spark = docs.sparkSession
     rows = stage(summaries(docs, length, text), "shingle-sets")
     nodes = stage(
         rows.filter("node is not null").groupBy("node").agg(
-            F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity")
+            F.min("doc_id").alias("doc"), F.count(F.lit(1)).alias("n_rows"), F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity")
         ),
         "distinct-sets",
     )
@@ -233,11 +297,17 @@ def near_copies(
     if not more.isEmpty():
         links = links.union(more).distinct()
         labels = labelled(links)
-    degree = links.select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
-    grouped = nodes.select("node", "doc").join(labels, "node", "left").join(degree, "node", "left")
+    grouped = nodes.select("node", "doc", "n_rows").join(labels, "node", "left")
     grouped = stage(grouped.withColumn("label", F.coalesce("label", "node")), "labelled-sets")
-    smallest = grouped.groupBy("label").agg(F.min("doc").alias("component_id"))
-    components = stage(grouped.join(smallest, "label").select("node", "component_id", "n_links"), "components")
+    sizes = grouped.groupBy("label").agg(
+        F.min("doc").alias("component_id"), F.count(F.lit(1)).alias("n_sets"), F.sum("n_rows").alias("n_similar")
+    )
+    members = stage(grouped.join(sizes, "label"), "components")
+    # One set, or two that are connected, need no comparison.
+    counts = link_counts(docs, members.filter("n_sets > 2"), percent, length, text)
+    components = members.join(counts, "node", "left").select(
+        "node", "component_id", (F.when(F.col("n_sets") > 2, F.col("n_linked")).otherwise(F.col("n_similar")) - 1).alias("n_links")
+    )
     return rows.select("doc_id", "n_shingles", "node").join(components, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
