@@ -2,20 +2,22 @@
 
 Two sets of similar size whose similarity reaches the threshold differ in few elements, k at
 most. Cut the domain of all shingles into more than k parts, and such sets agree in whole
-parts. So every set gets signatures, each the content of a subset of parts, and sets that are
-similar enough share one. k depends on the size, so sizes are cut into bands with their own
-number of parts; a set also gets signatures of the next band if a partner could lie there.
-Empty parts say nothing and have no signature. Sets with so many empty parts that these could
-be all they share with a partner are very rare and get one signature in common.
+parts. So every set gets signatures, each the content of a part, or of two parts for small
+sets, and sets that are similar enough share one. The number of parts depends on the size, so
+sizes are cut into bands; a set also gets signatures of the next band if a partner could lie
+there. Empty parts say nothing and have no signature. A set that fills too few parts gets
+further signatures from another cut of the domain.
 
-Equal sets are one node, however many documents have them. Nodes that share a signature are
-compared in two steps, so that a large group of near-copies doesn't lead to all its pairs:
-first each with the outermost two that it meets; then, since similarity isn't transitive, all that ended up
-in different components. Before two sets are fetched for the exact count, 512 parity bits of
-each must allow the similarity: every unequal bit proves an unequal element.
+Unrelated texts meet where a part holds nothing but a common line. Linked sets therefore share
+`room` signatures more than one, and every set leaves out as many of those that it shares with
+the most others. The rarest common signature of two linked sets always stays.
 
-Links lie within components. So once these are known, a document's links are counted by
-comparing all sets of its component, in pairs of blocks that are spread over the tasks.
+Equal sets are one node, however many documents have them. Nodes that share signatures are
+compared in two steps, so that a large group of near-copies doesn't lead to all its pairs:
+first each with the two outermost nodes that it meets most often; then, since similarity isn't
+transitive, all that ended up in different components. Before two texts are fetched for the
+exact count, 512 parity bits of each must allow the similarity: every unequal bit proves an
+unequal element.
 
 A document's shingles are its distinct runs of `SHINGLE` words, with A to Z in lower case; with
 fewer words, all of them are one. Defined results for unusual input: NULL, empty and blank
@@ -27,6 +29,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -35,17 +38,19 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from georisk.llm.sized import ids_for_join
+from georisk.llm.sized import MOST_BROADCAST, ids_for_join
 from georisk.operators.clusters import connected_labels
 from georisk.workspace import stage
 
 SHINGLE = 4
 PERCENT = 85
-BAND = 1.5  # upper by lower end of a size band
+BAND = 2  # upper by lower end of a size band
 PARITY_BITS = 512
 FEW = 4  # up to so many differences, subsets of two parts are enumerated
-BLOCK = 512  # sets of a component in one block, more where there would be over MOST_BLOCKS
-MOST_BLOCKS = 32  # each set is sent to as many tasks as its component has blocks
+MOST_ROOM = 31
+CUTS = 3  # so often is the domain cut anew for sets that fill too few parts
+BLOCK = 1000  # nodes compared with the same other node in one task
+FIRST = -1  # marks the node that the following ones are compared with; nodes are never negative
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
@@ -73,47 +78,61 @@ def differences(size: float, percent: int = PERCENT) -> int:
     return math.floor(2 * size * (100 - percent) / (100 + percent) + 1e-9)
 
 
-def band_parts(band: int, percent: int = PERCENT) -> tuple[int, int]:
-    """(k, number of parts) of a band of sizes; at least parts - k parts of linked sets agree."""
-    top = BAND**band
-    k = differences(top, percent)
+@cache
+def band_parts(band: int, percent: int = PERCENT) -> tuple[int, int, int]:
+    """(k, number of parts, room) of a band of sizes; room is how many signatures may be left out."""
+    k = differences(BAND**band, percent)
     if k <= FEW:
-        return k, k + 2
-    smallest, parts = top / BAND * percent / 100, k + 2
-    for _ in range(5):  # room for the empty parts that the smallest sets of the band have
+        return k, k + 2, 0
+    smallest, room = BAND ** (band - 1) * percent / 100, min(MOST_ROOM, 4 + k // 10)
+    parts = k + 1 + room
+    for _ in range(6):  # more for the empty parts that the smallest sets of the band have
         empty = parts * math.exp(-smallest / parts)
-        parts = math.ceil(k + 3 + empty + 5 * math.sqrt(empty))
-    return k, parts
+        parts = math.ceil(k + 1 + room + empty + 5 * math.sqrt(empty))
+    return k, parts, room
+
+
+def part_contents(shingles: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of what a sorted set has in each part of the domain, and which parts it fills."""
+    # A part is a range of hashes, so it lies together in the sorted set.
+    edges = (np.arange(parts, dtype=object) * (1 << 64) // parts).astype(np.uint64)
+    starts = np.searchsorted(shingles, edges)
+    filled = np.append(starts[1:], len(shingles)) > starts
+    content = np.zeros(parts, np.uint64)
+    content[filled] = np.add.reduceat(scatter(shingles), starts[filled])
+    return content, filled
 
 
-def signatures(shingles: np.ndarray, percent: int = PERCENT) -> list[np.ndarray]:
-    """The signatures of a sorted set, an array for each band it belongs to."""
-    size = len(shingles)
-    own = max(0, math.ceil(math.log(size, BAND) - 1e-9))
-    found = []
+def signatures(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+    """The signatures of a sorted set. Their last 5 bits hold the room, the 10 before the band and cut."""
+    size, found = len(shingles), []
+    own, largest = (size - 1).bit_length(), size * 100 // percent
     for band in (own, own + 1):
-        if band > own and size * 100 < percent * math.floor(BAND**own):
+        if band > own and largest <= BAND**own:
             break  # no partner is so large
-        k, parts = band_parts(band, percent)
-        if not k:
+        most, parts, room = band_parts(band, percent)
+        if not most:
             continue  # linked sets of this size are equal
-        # A part is a range of hashes, so it lies together in the sorted set.
-        edges = (np.arange(parts, dtype=object) * (1 << 64) // parts).astype(np.uint64)
-        starts = np.searchsorted(shingles, edges)
-        filled = np.append(starts[1:], size) > starts
-        content = np.zeros(parts, np.uint64)
-        content[filled] = np.add.reduceat(scatter(shingles), starts[filled])
-        salt = np.uint64(band << 32)
+        k = differences((size + min(largest, BAND**band)) / 2, percent)
         numbers = np.arange(parts, dtype=np.uint64)
-        if k <= FEW:
-            pairs = np.array([(a, b) for a, b in combinations(range(parts), 2) if filled[a] or filled[b]]).reshape(-1, 2)
-            a, b = pairs[:, 0], pairs[:, 1]
-            found.append(scatter(scatter(content[a] + salt + numbers[a]) + content[b] + numbers[b]))
+        for cut in range(CUTS):
+            kind = np.uint64(band * 8 + cut)
+            content, filled = part_contents(np.sort(scatter(shingles + np.uint64(cut))) if cut else shingles, parts)
+            if room:
+                marks, differ = scatter(content[filled] + scatter((kind << np.uint64(32)) + numbers[filled])), k
+            else:
+                a, b = np.array([(a, b) for a, b in combinations(range(parts), 2) if filled[a] or filled[b]]).T
+                marks = scatter(scatter(content[a] + (kind << np.uint64(32)) + numbers[a]) + content[b] + numbers[b])
+                differ = math.comb(parts, 2) - math.comb(parts - k, 2)
+            # Linked sets share all but `differ` of their signatures, so the lowest of each contain enough common ones.
+            needed = differ + 1 + room
+            kept = np.partition(marks, needed - 1)[:needed] if len(marks) > needed else marks
+            found.append(kept & ~np.uint64(0x7FFF) | kind << np.uint64(5) | np.uint64(room))
+            if len(marks) >= needed:
+                break
         else:
-            found.append(scatter(content[filled] + scatter(salt + numbers[filled])))
-        if parts - filled.sum() >= parts - k:
-            found.append(np.array([band], np.uint64))
-    return found
+            found.append(np.array([(band * 8 + CUTS) << 5], np.uint64))
+    return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
 def summaries(docs: DataFrame, length: int, text: str) -> DataFrame:
@@ -143,11 +162,10 @@ def marked(docs: DataFrame, percent: int, length: int, text: str) -> DataFrame:
             nodes, marks = [], [np.empty(0, np.uint64)]
             for value in frame["text"]:
                 s = shingle_hashes(value, length)
-                found = signatures(s, percent) if len(s) else []
-                marks += found
-                nodes += [(xxhash.xxh3_64_intdigest(s.tobytes()) >> 1, sum(map(len, found)))] if found else []
-            node, times = np.array(nodes, np.int64).reshape(-1, 2).T
-            yield pd.DataFrame({"node": np.repeat(node, times), "mark": np.concatenate(marks).view(np.int64)})
+                marks.append(signatures(s, percent) if len(s) else marks[0])
+                nodes.append(xxhash.xxh3_64_intdigest(s.tobytes()) >> 1)
+            node = np.repeat(np.array(nodes, np.int64), [len(m) for m in marks[1:]])
+            yield pd.DataFrame({"node": node, "mark": np.concatenate(marks).view(np.int64)})
 
     return docs.select(F.col(text).alias("text")).mapInPandas(batches, "node long, mark long")
 
@@ -160,115 +178,79 @@ def can_link(a: str, b: str, percent: int) -> Column:
     return F.greatest(unequal, gap) * (100 + percent) <= sizes * (100 - percent)
 
 
-def verified(docs: DataFrame, pairs: DataFrame, percent: int, length: int, text: str) -> DataFrame:
-    """The `pairs` (a, a_doc, b, b_doc) whose sets are similar enough, as (src, dst)."""
-    needed = pairs.select(F.explode(F.array("a_doc", "b_doc")).alias("doc_id")).distinct()
-
-    def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield pd.DataFrame({"doc": frame["doc_id"], "shingles": [shingle_hashes(t, length).tobytes() for t in frame["text"]]})
-
-    texts = docs.select("doc_id", F.col(text).alias("text")).join(ids_for_join(needed, "compared-documents"), "doc_id")
-    found = stage(texts.mapInPandas(sets, "doc long, shingles binary").dropDuplicates(["doc"]), "compared-sets")
-
-    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            keep = []
-            for x, y in zip(frame["x"], frame["y"]):
-                both = len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
-                keep.append(100 * both >= percent * ((len(x) + len(y)) // 8 - both))
-            yield frame.loc[keep, ["src", "dst"]]
+def shared_signatures(docs: DataFrame, percent: int, length: int, text: str) -> DataFrame:
+    """(node, mark, low, high): signatures that several nodes have, without those left out.
 
+    low and high are the outermost nodes with that signature."""
+    group = Window.partitionBy("mark")
+    commonest = Window.partitionBy("node", F.shiftrightunsigned(F.col("mark").bitwiseAND(0x7FFF), 5)).orderBy(F.desc("size"), F.desc("mark"))
     return (
-        pairs.join(found.select(F.col("doc").alias("a_doc"), F.col("shingles").alias("x")), "a_doc")
-        .join(found.select(F.col("doc").alias("b_doc"), F.col("shingles").alias("y")), "b_doc")
-        .select(F.col("a").alias("src"), F.col("b").alias("dst"), "x", "y")
-        .mapInPandas(compare, "src long, dst long")
+        marked(docs, percent, length, text)
+        .withColumns({"low": F.min("node").over(group), "high": F.max("node").over(group), "size": F.count("node").over(group)})
+        .filter("low < high")
+        .repartition("node")
+        .withColumn("place", F.row_number().over(commonest))
+        .filter(F.col("place") > F.col("mark").bitwiseAND(MOST_ROOM))
+        .select("node", "mark", "low", "high")
     )
 
 
-def similar_rows(xs: list[np.ndarray], ys: list[np.ndarray], weights: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, int]]:
-    """For every set of `xs`, which of `ys` are similar enough and the sum of their weights."""
-    sizes = np.array([len(y) for y in ys])
-    elements, owners = np.concatenate(ys), np.repeat(np.arange(len(ys)), sizes)
-    order = np.argsort(elements, kind="stable")
-    elements, owners = elements[order], owners[order]
-    for x in xs:
-        low, high = np.searchsorted(elements, x, "left"), np.searchsorted(elements, x, "right")
-        times = high - low
-        places = np.arange(times.sum()) + np.repeat(low - np.cumsum(times) + times, times)
-        both = np.bincount(owners[places], minlength=len(ys))
-        alike = 100 * both >= percent * (len(x) + sizes - both)
-        yield alike, int(weights[alike].sum())
-
-
-def link_counts(docs: DataFrame, members: DataFrame, percent: int, length: int, text: str) -> DataFrame:
-    """(node, n_linked): how many rows have a set similar to the node's, its own included.
+def verified(docs: DataFrame, pairs: DataFrame, percent: int, length: int, text: str) -> DataFrame:
+    """The `pairs` (a, a_doc, b, b_doc) whose sets are similar enough, as (src, dst).
 
-    `members` has node, doc, n_rows, label and n_sets, the number of sets with that label."""
+    The text of `a` goes first through a task, then those to compare it with. A node with many
+    partners is sent to one task for every `BLOCK` of them."""
+    blocks = pairs.groupBy("a", "a_doc").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    dealt = pairs.join(blocks.select("a", "blocks"), "a").select(
+        F.col("b_doc").alias("doc_id"), "a", F.pmod(F.hash("b"), "blocks").alias("block"), F.col("b").alias("other")
+    )
+    firsts = blocks.select(F.col("a_doc").alias("doc_id"), "a", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    needed = stage(dealt.unionByName(firsts.withColumn("other", F.lit(FIRST).cast("long"))), "comparisons")
+    if needed.count() <= MOST_BROADCAST:
+        needed = F.broadcast(needed)
 
-    def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first = np.empty(0, np.uint64)
         for frame in frames:
-            found = [shingle_hashes(t, length).tobytes() for t in frame["text"]]
-            yield pd.DataFrame({"node": [xxhash.xxh3_64_intdigest(s) >> 1 for s in found], "shingles": found})
-
-    def count(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.drop_duplicates("node")  # repeated rows of a doc_id
-        first = frame[frame["block"] == frame["i"]]
-        second = frame[frame["block"] == frame["j"]]
-        if first.empty or second.empty:
-            return pd.DataFrame({"node": [], "n": []}).astype("int64")
-        xs, ys = ([np.frombuffer(s, np.uint64) for s in part["shingles"]] for part in (first, second))
-        own, back = [], np.zeros(len(second), np.int64)
-        for (alike, n), weight in zip(similar_rows(xs, ys, second["n_rows"].to_numpy(), percent), first["n_rows"]):
-            own.append(n)
-            back[alike] += weight
-        found = pd.DataFrame({"node": first["node"], "n": own})
-        if frame["i"].iat[0] == frame["j"].iat[0]:
-            return found
-        return pd.concat([found, pd.DataFrame({"node": second["node"], "n": back})])
-
-    ids = ids_for_join(members.select(F.col("doc").alias("doc_id")), "linked-documents")
-    texts = docs.select("doc_id", F.col(text).alias("text")).join(ids, "doc_id", "left_semi")
-    blocks = F.least(F.ceil(F.col("n_sets") / BLOCK), F.lit(MOST_BLOCKS)).cast("int")
-    placed = members.select("node", "n_rows", "label", blocks.alias("blocks")).withColumn("block", F.pmod(F.hash("node"), "blocks"))
+            found = []
+            for a, other, value in zip(frame["a"], frame["other"], frame["text"]):
+                s = shingle_hashes(value, length)
+                if other == FIRST:
+                    first = s
+                else:
+                    both = len(np.intersect1d(first, s, assume_unique=True))
+                    if 100 * both >= percent * (len(first) + len(s) - both):
+                        found.append((a, other))
+            yield pd.DataFrame(found, columns=["src", "dst"], dtype="int64")
+
     return (
-        texts.mapInPandas(sets, "node long, shingles binary")
-        .join(placed, "node")
-        .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("label", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "node", "n_rows", "shingles")
-        .groupBy("label", "i", "j")
-        .applyInPandas(count, "node long, n long")
-        .groupBy("node")
-        .agg(F.sum("n").alias("n_linked"))
+        docs.select("doc_id", F.col(text).alias("text"))
+        .join(needed, "doc_id")
+        .repartition("a", "block")
+        .sortWithinPartitions("a", "block", "other")
+        .select("a", "other", "text")
+        .mapInPandas(compare, "src long, dst long")
     )
 
 
 def near_copies(
     docs: DataFrame, percent: int = PERCENT, length: int = SHINGLE, text: str = "text"
 ) -> DataFrame:
-    """(doc_id, n_shingles, component_id, n_links) of every document.
+    """(doc_id, n_shingles, component_id, linked_id) of every document.
 
-    component_id is the smallest doc_id reachable by links, its own included; n_links counts all
-    other documents that are similar enough, equal ones included."""
+    component_id is the smallest doc_id reachable by links, its own included; linked_id is a
+    document that is similar enough itself, NULL if there is none."""
     spark = docs.sparkSession
     rows = stage(summaries(docs, length, text), "shingle-sets")
     nodes = stage(
         rows.filter("node is not null").groupBy("node").agg(
-            F.min("doc_id").alias("doc"), F.count(F.lit(1)).alias("n_rows"), F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity")
+            F.min("doc_id").alias("doc"), F.max("doc_id").alias("last_doc"), F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity")
         ),
         "distinct-sets",
     )
-    # Signatures that more than one node has, with the first and last node of their group. The signatures
-    # are by far the most rows here, so they are shuffled once and never written.
     one_each = docs.join(ids_for_join(nodes.select(F.col("doc").alias("doc_id")), "set-documents"), "doc_id", "left_semi")
-    group = Window.partitionBy("mark")
-    members = stage(
-        marked(one_each, percent, length, text)
-        .withColumns({"low": F.min("node").over(group), "high": F.max("node").over(group)})
-        .filter("low < high"),
-        "signature-groups",
-    )
+    # All signatures are by far the most rows here, so they are shuffled once and never written.
+    members = stage(shared_signatures(one_each, percent, length, text), "signature-groups")
     known = lambda name: nodes.select(F.struct("n_shingles", "parity").alias(name), F.col("node").alias(f"{name}_node"), F.col("doc").alias(f"{name}_doc"))
 
     def compared(pairs: DataFrame) -> DataFrame:
@@ -281,33 +263,33 @@ def near_copies(
         both = links.union(links.select("dst", "src")).distinct()
         return connected_labels(spark, both.select(F.col("src").alias("node")).distinct(), both)
 
-    ends = members.groupBy("node").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    first = ends.select(F.explode(F.array("low", "high")).alias("a_node"), F.col("node").alias("b_node")).filter("a_node != b_node")
-    links = compared(first.select(F.least("a_node", "b_node").alias("a_node"), F.greatest("a_node", "b_node").alias("b_node")))
+    usual = members.groupBy("node").agg(F.mode("low", True).alias("low"), F.mode("high", True).alias("high"))
+    links = compared(usual.select(F.explode(F.array("low", "high")).alias("a_node"), F.col("node").alias("b_node")).filter("a_node != b_node"))
     labels = labelled(links)
-    placed = members.select("mark", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    mixed = placed.groupBy("mark").agg(F.min("label").alias("l"), F.max("label").alias("h")).filter("l < h")
-    open_ = stage(
-        placed.join(mixed.select("mark"), "mark").join(nodes.select("node", "n_shingles", "parity"), "node"), "open-members"
+    group = Window.partitionBy("mark")
+    mixed = (
+        members.select("mark", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        .withColumns({"least": F.min("label").over(group), "most": F.max("label").over(group)}).filter("least < most")
+        .select("mark", "node", "label").join(nodes.select("node", "n_shingles", "parity"), "node")
     )
-    rest = open_.alias("a").join(
-        open_.alias("b"), (F.col("a.mark") == F.col("b.mark")) & (F.col("a.label") < F.col("b.label")) & can_link("a", "b", percent)
+    mixed = stage(mixed, "mixed-groups")
+    rest = mixed.alias("a").join(
+        mixed.alias("b"), (F.col("a.mark") == F.col("b.mark")) & (F.col("a.label") < F.col("b.label")) & can_link("a", "b", percent)
     )
     more = compared(rest.select(F.least("a.node", "b.node").alias("a_node"), F.greatest("a.node", "b.node").alias("b_node")))
     if not more.isEmpty():
-        links = links.union(more).distinct()
+        links = links.union(more)
         labels = labelled(links)
-    grouped = nodes.select("node", "doc", "n_rows").join(labels, "node", "left")
-    grouped = stage(grouped.withColumn("label", F.coalesce("label", "node")), "labelled-sets")
-    sizes = grouped.groupBy("label").agg(
-        F.min("doc").alias("component_id"), F.count(F.lit(1)).alias("n_sets"), F.sum("n_rows").alias("n_similar")
-    )
-    members = stage(grouped.join(sizes, "label"), "components")
-    # One set, or two that are connected, need no comparison.
-    counts = link_counts(docs, members.filter("n_sets > 2"), percent, length, text)
-    components = members.join(counts, "node", "left").select(
-        "node", "component_id", (F.when(F.col("n_sets") > 2, F.col("n_linked")).otherwise(F.col("n_similar")) - 1).alias("n_links")
+    grouped = stage(nodes.select("node", "doc", "last_doc").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")), "labelled-sets")
+    partners = links.union(links.select("dst", "src")).groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("partner"))
+    partners = partners.join(nodes.select(F.col("node").alias("partner"), F.col("doc").alias("partner_doc")), "partner").drop("partner")
+    components = (
+        grouped.join(grouped.groupBy("label").agg(F.min("doc").alias("component_id")), "label").join(partners, "node", "left").drop("label")
     )
+    other_copy = F.when(F.col("doc") != F.col("doc_id"), F.col("doc")).when(F.col("last_doc") != F.col("doc_id"), F.col("last_doc"))
     return rows.select("doc_id", "n_shingles", "node").join(components, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+        "doc_id",
+        "n_shingles",
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce(other_copy, "partner_doc").alias("linked_id"),
     )
