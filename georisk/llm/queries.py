@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from georisk.llm import bpe, jaccard, licenses, mixing, quality, secrets, token_counts, toxicity
+from georisk.llm import alignment, bpe, jaccard, licenses, mixing, phrases, quality, secrets, simhash, token_counts, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,3 +81,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of near-copies it belongs to."""
     return jaccard.near_copies(_table(spark, data_dir, "documents"))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its SimHash and the group of documents with close ones."""
+    return simhash.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document."""
+    files = _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model")
+    return alignment.align_corpus(_table(spark, data_dir, "documents"), *files)
