@@ -100,9 +100,9 @@ def test_collocations_match_plain_counts(spark, shard_bytes):
         docs.append((["en", "fr", None][i % 3], "".join(w + chance.choice([" ", " ", " ", ", ", ".\n"]) for w in words)))
     frame = spark.createDataFrame([(i, t, lang) for i, (lang, t) in enumerate(docs)], "doc_id long, text string, lang string")
     got: dict[str, list[tuple]] = {}
-    for r in sorted(phrases.collocations(frame, least=6, shard_bytes=shard_bytes).collect(), key=lambda r: r["rank"]):
+    for r in sorted(phrases.collocations(frame, least=3, shard_bytes=shard_bytes).collect(), key=lambda r: r["rank"]):
         got.setdefault(r.lang, []).append((r["rank"], r.phrase, r.a, r.l, r.r, r.n, r.score))
-    want = {lang: rows for lang, rows in plain_collocations(docs, 6).items() if rows}
+    want = {lang: rows for lang, rows in plain_collocations(docs, 3).items() if rows}
     assert got == want and sum(map(len, got.values())) > 20
 
 
