@@ -36,7 +36,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _PLAIN_SPACE = re.compile(r"(?<=\S) (?=\S)")
 # Bounds on what a worker remembers, in entries; beyond them it starts afresh.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 700_000
 KEPT_STATES = 200_000
 KEPT_PAIRS = 600_000
 IDS_AT_ONCE = 4096
