@@ -138,8 +138,7 @@ def probe_ranges(probes: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     ranged = ranged.filter(
         (F.col("_lo_i") <= F.col("_hi_i"))
         & (F.col("_lo_j") <= F.col("_hi_j"))
-        & ((lat + dlat) * cpd >= lat_lo)
-        & ((lat - dlat) * cpd <= lat_hi)
+        & (over_pole | ((lat + dlat) * cpd >= lat_lo) & ((lat - dlat) * cpd <= lat_hi))
     )
     width = F.greatest(F.col("_hi_i") - F.col("_lo_i") + 1, F.col("_hi_j") - F.col("_lo_j") + 1)
     level = F.least(F.greatest(F.ceil(F.log2(width / F.lit(4.0))), F.lit(0)), F.lit(lmax)).cast("int")

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from georisk.config import DEFAULT, FINE, RiskConfig
-from georisk.operators import approx, billing, clean, clusters, grid, hotspot_stats, models, quality, spatial, stats
+from georisk.functions import to_double
+from georisk.operators import approx, billing, clean, clusters, grid, history, hotspot_stats, incidents, models, nearest, quality, spatial, stats
 from georisk.plans.build import publish
 from georisk.schemas import PUBLISHED
 from georisk.sources import delivery, sinks, tables
@@ -216,6 +217,11 @@ def hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.hotspots(_simple_grid(spark, data_dir))
 
 
+def hotspots_older_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hotspot answer from a grid published before it had bands and counts by severity."""
+    return stats.hotspots(_scored_places(spark, data_dir).drop("risk_level"))
+
+
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.dataset_summary(_simple_grid(spark, data_dir))
 
@@ -386,6 +392,38 @@ def risk_grid_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out.grid_parquet)
 
 
+# Whole accidents and their relations -----------------------------------------------
+
+
+def accident_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole accidents rebuilt from party rows by their date, time and place."""
+    return incidents.whole_accidents(_raw(spark, data_dir))
+
+
+def collision_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which road users collide with which, and how deadly that is."""
+    return incidents.collision_matrix(_raw(spark, data_dir))
+
+
+def secondary_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents that followed another one nearby within two hours."""
+    return incidents.secondary_accidents(_raw(spark, data_dir))
+
+
+def coordinate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the accidents recovered from bad coordinates, ready for the grid; return how each row fared."""
+    repaired = stage(incidents.repaired_rows(_raw(spark, data_dir)), "repaired-rows")
+    clean.clean_accidents(repaired.filter("method != 'none'")).write.parquet(new_run_dir(spark, "recovered-accidents"))
+    return repaired.select("record_id", "method", to_double("lat").alias("lat"), to_double("lng").alias("lng"), "donor_id")
+
+
+def score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many accidents of the second half-year fell into cells of each earlier risk level."""
+    accidents = _accidents(spark, data_dir).filter(F.col("month").between(1, 12))
+    before = _simple_grid(spark, data_dir, accidents=accidents.filter("month <= 6"), by_severity=False)
+    return history.backtest(before, accidents.filter("month > 6"))
+
+
 # Location scoring ----------------------------------------------------------------
 
 
@@ -418,6 +456,19 @@ def nearest_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.nearest_cells(_locations(spark, data_dir), _scored_places(spark, data_dir))
 
 
+def nearest_cells_any_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest cells of every location, however far."""
+    cells = stage(_scored_places(spark, data_dir), "scored-cells")
+    return nearest.nearest_any_distance(_locations(spark, data_dir), cells)
+
+
+def location_risk_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request scored against the grid as it stood then, beside its score of today."""
+    scored = spatial.location_risk(_locations(spark, data_dir), _scored_places(spark, data_dir), nearest_cell=False)
+    versions = stage(history.cell_versions(_accidents(spark, data_dir)), "cell-versions")
+    return history.replayed(_locations(spark, data_dir), versions, scored)
+
+
 def probes_without_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.probes_without_cells(_locations(spark, data_dir), grid.cell_places(_accidents(spark, data_dir)))
 
