@@ -6,7 +6,8 @@ checkpoint folder and goes on from there, so a lost executor costs at most one s
 
 A document that fails the quality rules goes. Of near-copies the one with the lowest doc_id
 stays. Secrets that look live are masked. Small sources are repeated up to twice. NULL and
-empty texts fail the quality rules, so an all-empty table gives an empty result.
+empty texts fail the quality rules, so an all-empty table gives an empty result. Documents are told
+apart by doc_id: rows without one go in the first stage, rows that share one stay or go together.
 """
 
 from __future__ import annotations
