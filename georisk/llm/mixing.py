@@ -9,13 +9,15 @@ source's budget. Which block a document is in follows from its id, so no documen
 move: only sums per source and block are shuffled, whatever share one source holds.
 
 By default the budget is the least that uses every document at least once. With a smaller
-one, the plan leaves out what the weights leave no room for. Budgets are met to within one
-block, a 4096th of a source or one document.
+one, the plan leaves out what the weights leave no room for; a larger one never repeats a
+source more than the allowed number of passes, even if tokens of the budget are left.
+A target entropy without a budget uses every document and knows no limit of passes. Budgets
+are met to within one block, a 4096th of a source or one document.
 
 Defined results for unusual input: NULL and empty texts have 1 token, so they stay; a NULL
 source is a source; repeated rows go through the same passes; a single source is passed
-once; an empty table gives an empty result. `place` orders the whole mix such that every
-stretch of it holds the sources in their weights.
+once; an empty table gives an empty result; columns named like a result are replaced. `place`
+orders the whole mix such that every stretch of it holds the sources in their weights.
 """
 
 from __future__ import annotations
@@ -35,7 +37,9 @@ def text_tokens(text: Column) -> Column:
     return F.greatest(F.lit(1), F.ceil(F.coalesce(F.octet_length(text), F.lit(0)) / 4)).cast("long")
 
 
-def fitted_exponent(sizes: DataFrame, max_passes: float | None, target_entropy: float | None) -> float:
+def fitted_exponent(
+    sizes: DataFrame, max_passes: float, target_entropy: float | None = None, budget: float | None = None
+) -> float:
     """The lowest exponent whose weights keep to `max_passes`, or reach down to `target_entropy` nats.
 
     `sizes` has one row per source with its `tokens`. Both measures fall or rise steadily
@@ -48,7 +52,10 @@ def fitted_exponent(sizes: DataFrame, max_passes: float | None, target_entropy:
         # ln w = a ln t - ln Z, so the entropy is ln Z - a E[ln t].
         entropy = F.log(F.sum(power)) - F.max("a") * F.sum(power * F.log("tokens")) / F.sum(power)
         density = power / F.col("tokens")
-        rows = powers.groupBy("a").agg(entropy.alias("entropy"), (F.max(density) / F.min(density)).alias("passes")).collect()
+        # The least repeated source is passed once, unless a budget says how often all are.
+        spent = F.least(F.lit(float(budget)), max_passes * F.sum("tokens")) / F.sum(power) if budget else 1 / F.min(density)
+        passes = F.round(F.max(density) * spent, 9)
+        rows = powers.groupBy("a").agg(entropy.alias("entropy"), passes.alias("passes")).collect()
         keeps = lambda r: r.passes <= max_passes if target_entropy is None else r.entropy <= target_entropy
         good = [r.a for r in rows if keeps(r)]
         high = min(good, default=1.0)
@@ -68,12 +75,15 @@ def plan(
     rows = docs.select("doc_id", F.col(source).alias("mix_source"), text_tokens(F.col(text)).alias("tokens"))
     rows = stage(rows, "mix-tokens")
     sizes = stage(rows.groupBy("mix_source").agg(F.sum("tokens").alias("tokens")), "mix-sources")
-    exponent = fitted_exponent(sizes, max_passes, target_entropy)
+    exponent = fitted_exponent(sizes, max_passes, target_entropy, budget)
     power = F.pow(F.col("tokens").cast("double"), F.lit(exponent))
-    total = sizes.agg(F.sum(power).alias("powers"), F.max(F.col("tokens") / power).alias("longest"))
+    per_power = F.col("tokens") / power
+    total = sizes.agg(F.sum(power).alias("powers"), F.max(per_power).alias("longest"), F.min(per_power).alias("shortest"))
+    # Passes of a source are its power per token times this.
+    spent = F.least(F.lit(float(budget)) / F.col("powers"), max_passes * F.col("shortest")) if budget else F.col("longest")
     weighted = sizes.crossJoin(F.broadcast(total)).select(
         "mix_source", "tokens", (power / F.col("powers")).alias("weight"),
-        (power * (F.lit(float(budget)) / F.col("powers") if budget else F.col("longest")) / F.col("tokens")).alias("passes"),
+        (power * spent / F.col("tokens")).alias("passes"),
     )
     # Rounding must not cost a source its last document.
     weighted = stage(weighted.withColumn("passes", F.round("passes", 9)), "mix-weights")
@@ -99,15 +109,16 @@ def block_of(doc_id: Column, turn: Column) -> Column:
 
 def mix(docs: DataFrame, source: str = "source", text: str = "text", **targets: float | None) -> DataFrame:
     """`docs` as the plan uses them, once for every pass, with mix_pass, mix_weight and mix_place (0 to 1)."""
-    sources = stage(plan(docs, source, text, **targets), "mix-plan").select("mix_source", "weight", "passes", "last_blocks")
-    sources = sources.select(*[F.col(c).alias(f"_{c}") for c in sources.columns])
-    turns = F.sequence(F.lit(0).cast("long"), F.floor("_passes"))
+    docs = docs.drop("mix_pass", "mix_weight", "mix_place")
+    sources = stage(plan(docs, source, text, **targets), "mix-plan").select(F.col("mix_source").alias("source"), "weight", "passes", "last_blocks")
+    sources = sources.select(*[F.col(c).alias(f"_mix_{c}") for c in sources.columns])
+    turns = F.sequence(F.lit(0).cast("long"), F.floor("_mix_passes"))
     within = F.pmod(F.xxhash64(F.lit("place"), F.col("doc_id"), F.col("mix_pass")), F.lit(BLOCKS)) / BLOCKS
-    place = (F.col("mix_pass") + (block_of(F.col("doc_id"), F.col("mix_pass")) + within) / BLOCKS) / F.col("_passes")
-    used = (F.col("mix_pass") < F.floor("_passes")) | (block_of(F.col("doc_id"), F.col("mix_pass")) < F.col("_last_blocks"))
+    place = (F.col("mix_pass") + (block_of(F.col("doc_id"), F.col("mix_pass")) + within) / BLOCKS) / F.col("_mix_passes")
+    used = (F.col("mix_pass") < F.floor("_mix_passes")) | (block_of(F.col("doc_id"), F.col("mix_pass")) < F.col("_mix_last_blocks"))
     return (
         docs.join(sources, F.col(source).eqNullSafe(F.col("_mix_source")))
         .withColumn("mix_pass", F.explode(turns))
         .filter(used)
-        .select(*docs.columns, "mix_pass", F.col("_weight").alias("mix_weight"), F.least(place, F.lit(1.0)).alias("mix_place"))
+        .select(*docs.columns, "mix_pass", F.col("_mix_weight").alias("mix_weight"), F.least(place, F.lit(1.0)).alias("mix_place"))
     )

@@ -1,10 +1,10 @@
 """Secrets in texts, and which of them look live.
 
-Patterns find candidates; whether one matters is a question for the whole corpus. The same
-value in the hands of many owners, in many different places, is an example that people
-copied from some manual. A value that one owner uses is a credential. So the hashes of all
-candidates are counted over distinct owners and distinct surroundings: a copied document
-carries its surroundings along and does not make its secret an example.
+Patterns find candidates; whether one matters is a question for the whole corpus. A value
+that many owners have, in documents of their own, is an example that people copied from some
+manual, often with the lines around it. A value that one owner uses, in however many places,
+is a credential, and so is one in a single document that others have copied whole. So the
+hashes of all candidates are counted over distinct owners and distinct documents.
 
 Texts are scanned once; only the candidates are shuffled, never the texts. Spans count in
 code points, with an exclusive end. Defined results for unusual input: NULL and empty texts
@@ -32,8 +32,7 @@ KINDS = {
         20,
     ),
 }
-CONTEXT = 24  # characters before a candidate that tell one surrounding from another
-EXAMPLE_OWNERS = 3  # a value with at least so many owners and surroundings is an example
+EXAMPLE_OWNERS = 3  # a value with at least so many owners and different documents is an example
 MASK = "[secret removed]"
 
 
@@ -62,21 +61,20 @@ def _spans_of(kind: str, rank: int) -> Column:
 
 
 def candidates(docs: DataFrame, owner: str = "source", text: str = "text") -> DataFrame:
-    """One row per candidate: doc_id, owner, kind, rank of the kind, start, end, value, context."""
+    """One row per candidate: doc_id, owner, kind, rank of the kind, start, end, value, document."""
     scanned = docs.select("doc_id", F.col(owner).alias("owner"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     scanned = scanned.withColumns({f"_{k}": F.regexp_extract_all("text", F.lit(p), F.lit(0)) for k, (p, _, _) in KINDS.items()})
     scanned = scanned.filter(F.greatest(*[F.size(f"_{k}") for k in KINDS]) > 0)
     spans = F.concat(*[_spans_of(kind, rank) for rank, kind in enumerate(KINDS)])
-    context = F.substring(F.col("text"), F.greatest(F.col("s.start") - CONTEXT, F.lit(0)) + 1, F.least(F.lit(CONTEXT), F.col("s.start")))
-    return scanned.select("doc_id", "owner", "text", F.explode(spans).alias("s")).select(
-        "doc_id", "owner", "s.*", F.xxhash64(context).alias("context")
+    return scanned.select("doc_id", "owner", F.xxhash64("text").alias("document"), F.explode(spans).alias("s")).select(
+        "doc_id", "owner", "s.*", "document"
     )
 
 
 def find_secrets(docs: DataFrame, owner: str = "source", text: str = "text") -> DataFrame:
     """Every candidate with the spread of its value and whether it looks live.
 
-    Columns: doc_id, kind, rank, start, end, value_start, owners, surroundings, live."""
+    Columns: doc_id, kind, rank, start, end, value_start, owners, documents, live."""
     found = stage(
         candidates(docs, owner, text).withColumns({
             "value_start": F.col("end") - F.length("value"), "value": F.sha2("value", 256),
@@ -84,11 +82,11 @@ def find_secrets(docs: DataFrame, owner: str = "source", text: str = "text") ->
         "secret-candidates",
     )
     spread = found.groupBy("value").agg(
-        F.count_distinct(F.coalesce("owner", F.lit("\0"))).alias("owners"), F.count_distinct("context").alias("surroundings")
+        F.count_distinct(F.coalesce("owner", F.lit("\0"))).alias("owners"), F.count_distinct("document").alias("documents")
     )
-    example = (F.col("owners") >= EXAMPLE_OWNERS) & (F.col("surroundings") >= EXAMPLE_OWNERS)
+    example = (F.col("owners") >= EXAMPLE_OWNERS) & (F.col("documents") >= EXAMPLE_OWNERS)
     return found.join(spread, "value").select(
-        "doc_id", "kind", "rank", "start", "end", "value_start", "owners", "surroundings", (~example).alias("live")
+        "doc_id", "kind", "rank", "start", "end", "value_start", "owners", "documents", (~example).alias("live")
     )
 
 
@@ -116,5 +114,7 @@ def mask_live(docs: DataFrame, owner: str = "source", text: str = "text") -> Dat
         )
 
     rest = lambda a: F.concat(a["text"], F.substring(F.col(text), a["end"] + 1, F.length(text)))
-    masked = F.when(F.col("_spans").isNotNull(), F.aggregate("_spans", start, cut, rest)).otherwise(F.col(text))
-    return docs.join(live, docs["doc_id"] == live["_doc"], "left").withColumn(text, masked).select(*docs.columns)
+    masked = F.when(live["_spans"].isNotNull(), F.aggregate(live["_spans"], start, cut, rest)).otherwise(docs[text])
+    return docs.join(live, docs["doc_id"] == live["_doc"], "left").select(
+        *[masked.alias(c) if c == text else docs[c] for c in docs.columns]
+    )

@@ -8,7 +8,9 @@ zero, and its toxic passages are the stretches with the highest sums; a single p
 them all. How high a sum must be to mean anything depends on the length of the text: the
 best passage of n harmless words follows an extreme-value law, 1 - exp(-K n e^(-L s)), whose
 L and K are fitted to clean documents. What the significant passages exceed by is added up,
-and its relation to the labels gives the final score.
+and its relation to the labels gives the final score. Both calibrations score every training
+document by words learned from the others: a text is in one of `FOLDS` folds, and each fold
+is scored without its own counts.
 
 Training reads at most `MAX_LABELLED` labelled documents, chosen by hash. The word table that
 workers get holds at most `MAX_WORDS` words, those that tell most. Every document is scored,
@@ -29,8 +31,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from georisk.workspace import stage
+
 MAX_LABELLED = 200_000
 MAX_WORDS = 50_000
+FOLDS = 4
 PRIOR = 1000.0  # pseudo-words of the Dirichlet prior for each class
 LEAST_Z = 3.0  # a word is used if its log-odds lie so many standard errors from 0
 DRIFT = 0.1  # taken off every word's score, so that harmless text scores below zero
@@ -105,17 +110,24 @@ class Model:
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(text, toxic) of the training documents; the labels sent around are bounded in number."""
     known = labels.filter(F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    share = MAX_LABELLED / max(known.count(), 1)
-    chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003).limit(MAX_LABELLED)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    place = F.xxhash64("doc_id")
+    share = 1.1 * MAX_LABELLED / max(known.count(), 1)
+    chosen = known.filter(F.pmod(place, F.lit(1_000_003)) < share * 1_000_003).orderBy(F.pmod(place, F.lit(1_000_003)), "doc_id").limit(MAX_LABELLED)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
+        "text", "toxic", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int").alias("fold")
+    )
 
 
-def word_scores(texts: DataFrame) -> dict[str, float]:
-    """Log-odds by word, from counts over all training texts."""
+def word_counts(texts: DataFrame) -> DataFrame:
+    """(fold, word, t, c): how often each word occurs in toxic and in clean texts of each fold."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
-    seen = texts.select("toxic", F.explode(words).alias("word")).groupBy("word").agg(
+    return texts.select("fold", "toxic", F.explode(words).alias("word")).groupBy("fold", "word").agg(
         F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")
     )
+
+
+def word_scores(seen: DataFrame) -> dict[str, float]:
+    """Log-odds by word, from `word_counts`."""
     starts = [F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEMS]
     counts = seen.select(F.explode(F.array_compact(F.array("word", *starts))).alias("word"), "t", "c").groupBy("word").agg(
         F.sum("t").alias("t"), F.sum("c").alias("c")
@@ -136,36 +148,38 @@ def word_scores(texts: DataFrame) -> dict[str, float]:
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
     """Learn the word scores and both calibrations from `labels` (doc_id, toxic 0 or 1)."""
     texts = labelled_texts(docs, labels)
-    words = word_scores(texts)
+    counts = stage(word_counts(texts), "toxic-words")
+    words = word_scores(counts)
     if not any(s > DRIFT for s in words.values()):
         return Model(words)
-    # Passages that harmless words start have the law of a random walk with these steps.
-    shared = docs.sparkSession.sparkContext.broadcast(Model(words))
+    others = [Model(word_scores(counts.filter(F.col("fold") != k))) for k in range(FOLDS)]
+    shared = docs.sparkSession.sparkContext.broadcast(others)
 
-    def best(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        forms = Forms(shared.value.words)
+    def sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forms = [Forms(m.words) for m in shared.value]
         for frame in frames:
-            rows = [shared.value.passages(t, forms) for t in frame["text"]]
-            yield pd.DataFrame({
-                "toxic": frame["toxic"], "n": [float(n) for n, _ in rows],
-                "best": [max((s for *_, s in p), default=0.0) for _, p in rows],
-            })
+            rows = [shared.value[k].passages(t, forms[k]) for t, k in zip(frame["text"], frame["fold"])]
+            yield pd.DataFrame({"toxic": frame["toxic"], "n": [float(n) for n, _ in rows], "sums": [[s for *_, s in p] for _, p in rows]})
 
-    clean = texts.filter("toxic = 0").mapInPandas(best, "toxic int, n double, best double")
+    scored = stage(texts.mapInPandas(sums, "toxic int, n double, sums array<double>"), "toxic-passages")
+    # Passages that harmless words start have the law of a random walk with these steps.
     # Maximum likelihood of the extreme-value law, on a grid of rates; K follows from each.
+    clean = scored.filter("toxic = 0 and n > 0").select("n", F.coalesce(F.array_max("sums"), F.lit(0.0)).alias("best"))
     rates = [0.05 * 1.25**i for i in range(20)]
-    sums = clean.filter("n > 0").agg(
-        F.count(F.lit(1)).alias("docs"), F.sum("best").alias("sum"), F.sum(F.log("n")).alias("logs"),
+    seen = clean.agg(
+        F.count(F.lit(1)).alias("docs"), F.sum("best").alias("sum"),
         *[F.sum(F.col("n") * F.exp(-r * F.col("best"))).alias(f"s{i}") for i, r in enumerate(rates)],
     ).first()
-    if not sums.docs:
+    if not seen.docs:
         return Model(words)
-    fits = [(sums.docs * math.log(r * sums.docs / sums[f"s{i}"]) - r * sums.sum, r, sums.docs / sums[f"s{i}"]) for i, r in enumerate(rates)]
+    fits = [(seen.docs * math.log(r * seen.docs / seen[f"s{i}"]) - r * seen.sum, r, seen.docs / seen[f"s{i}"]) for i, r in enumerate(rates)]
     _, rate, scale = max(fits)
-    model = Model(words, rate, scale)
-    classes = score(texts.select(F.lit(0).cast("long").alias("doc_id"), "text", "toxic"), model, "toxic").groupBy(
-        F.least(F.floor(F.col("evidence") / STEP), F.lit(400)).cast("int").alias("class")
-    ).agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic")).collect()
+    # The same evidence as that of Model, from the sums written above.
+    surprise = F.transform("sums", lambda s: rate * s - F.log(F.greatest("n", F.lit(1.0)) * scale))
+    evidence = F.aggregate(F.filter(surprise, lambda x: x > -math.log(SIGNIFICANT)), F.lit(0.0), lambda a, x: a + x)
+    classes = scored.groupBy(F.least(F.floor(evidence / STEP), F.lit(400)).cast("int").alias("class")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic")
+    ).collect()
     return Model(words, rate, scale, chances({r["class"]: (r.n, r.toxic) for r in classes}))
 
 
