@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from georisk.config import DEFAULT, FATAL_CLASS, RiskConfig
 from georisk.functions import exact_mean, tenths
+from georisk.operators.clean import typed_party_rows
 from georisk.operators.grid import DAYPARTS
 
 CITY_COLUMNS = ("city", "total_accidents", "total_deaths", "total_injuries", "avg_speed_limit")
@@ -75,17 +76,25 @@ def top_cities(city_table: DataFrame, n: int = 10) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), *CITY_COLUMNS)
 
 
-def run_totals(raw: DataFrame, accidents: DataFrame, grid: DataFrame) -> DataFrame:
-    """Build report: raw rows, accidents, grid cells and total deaths and injuries."""
-    raw_rows = raw.agg(F.count(F.lit(1)).alias("raw_rows"))
-    acc = accidents.agg(
-        F.count(F.lit(1)).alias("accidents"),
+def run_totals(raw: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Build report: raw rows, accidents, grid cells and total deaths and injuries.
+
+    One scan: rows are counted per cell, those that are no accidents together in a group without one."""
+    accident = F.col("first_party") & F.col("in_box")
+    of_accidents = lambda c: F.when(accident, F.col(c))
+    per_cell = typed_party_rows(raw, cfg).groupBy(of_accidents("lat_idx").alias("lat_idx"), of_accidents("lng_idx").alias("lng_idx")).agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(accident).alias("accidents"),
+        F.sum(of_accidents("deaths")).alias("deaths"),
+        F.sum(of_accidents("injuries")).alias("injuries"),
+    )
+    return per_cell.agg(
+        F.coalesce(_sum_long("raw_rows"), F.lit(0)).alias("raw_rows"),
+        F.coalesce(_sum_long("accidents"), F.lit(0)).alias("accidents"),
+        F.count("lat_idx").alias("grid_cells"),
         _sum_long("deaths").alias("total_deaths"),
         _sum_long("injuries").alias("total_injuries"),
     )
-    cells = grid.agg(F.count(F.lit(1)).alias("grid_cells"))
-    one = raw_rows.crossJoin(acc).crossJoin(cells)
-    return one.select("raw_rows", "accidents", "grid_cells", "total_deaths", "total_injuries")
 
 
 def riskiest_cells(grid: DataFrame, n: int = 10) -> DataFrame:

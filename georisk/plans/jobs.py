@@ -199,10 +199,7 @@ def cause_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = _raw(spark, data_dir)
-    acc = clean.accident_rows(raw)
-    cells = acc.select("lat_idx", "lng_idx").distinct()
-    return stats.run_totals(raw, acc, cells)
+    return stats.run_totals(_raw(spark, data_dir))
 
 
 def riskiest_cells(spark: SparkSession, data_dir: str) -> DataFrame:

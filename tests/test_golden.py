@@ -54,6 +54,20 @@ def test_statistics(spark, ansi):
     assert tuple(stats.risk_distribution(g).first()) == EXPECTED_DISTRIBUTION
 
 
+def test_reports(spark, ansi):
+    raw = golden_frame(spark)
+    acc = clean.accident_rows(raw)
+    g, cities = grid.risk_grid(acc), stats.city_stats(acc)
+    assert tuple(stats.run_totals(raw).first()) == (13, 8, 5, 3, 17)
+    assert tuple(stats.run_totals(raw.limit(0)).first())[:3] == (0, 0, 0)
+    worst = [(r.grid_lat, r.grid_lng, r.risk_score) for r in stats.riskiest_cells(g, 3).collect()]
+    assert worst == [(25.05, 121.52, 100.0), (25.05, 121.51, 70.0), (25.03, 121.52, 40.0)]
+    assert [tuple(r) for r in stats.top_cities(cities, 2).collect()] == [(1, *EXPECTED_CITY_STATS[0]), (2, *EXPECTED_CITY_STATS[1])]
+    report = tuple(stats.overview_report(g, cities).first())
+    assert report[:-1] == EXPECTED_SUMMARY + EXPECTED_DISTRIBUTION
+    assert [tuple(c) for c in report[-1]] == EXPECTED_CITY_STATS
+
+
 def test_location_risk_on_band_edges_and_misses(spark, ansi):
     cells = grid.scored_cells(clean.accident_rows(golden_frame(spark)))
     radii = list(EXPECTED_LOCATION)
