@@ -78,19 +78,22 @@ def close_pairs(nodes: DataFrame) -> DataFrame:
     )
     near = F.bit_count(F.col("node").bitwiseXOR(F.col("other"))) <= DISTANCE
     once = (F.col("half") != F.col("own")) | (F.col("node") < F.col("other"))
-    return listed.join(asked, ["side", "half"]).filter(near & once).select(F.col("node").alias("src"), F.col("other").alias("dst"))
+    return listed.join(asked.hint("merge"), ["side", "half"]).filter(near & once).select(F.col("node").alias("src"), F.col("other").alias("dst"))
 
 
 def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(doc_id, fingerprint, component_id) of every document."""
+    """(doc_id, fingerprint, component_id) of every document.
+
+    Fingerprints are about as many as documents, so every join shuffles both sides."""
     rows = stage(fingerprints(docs, text), "fingerprints")
     nodes = stage(rows.groupBy("node").agg(F.min("doc_id").alias("first_doc")), "distinct-fingerprints")
     pairs = close_pairs(nodes.select("node"))
     links = stage(pairs.union(pairs.select("dst", "src")).distinct(), "fingerprint-links")
     labels = connected_labels(docs.sparkSession, links.select(F.col("src").alias("node")).distinct(), links)
-    grouped = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    grouped = nodes.join(labels.hint("merge"), "node", "left").withColumn("label", F.coalesce("label", "node"))
     grouped = stage(grouped, "labelled-fingerprints")
-    components = grouped.join(grouped.groupBy("label").agg(F.min("first_doc").alias("component_id")), "label")
-    return rows.join(components.select("node", "component_id"), "node").select(
+    smallest = grouped.groupBy("label").agg(F.min("first_doc").alias("component_id"))
+    components = grouped.join(smallest.hint("merge"), "label")
+    return rows.join(components.select("node", "component_id").hint("merge"), "node").select(
         "doc_id", F.lower(F.lpad(F.hex("node"), 16, "0")).alias("fingerprint"), "component_id"
     )

@@ -4,7 +4,7 @@ Connected components are found with distributed minimum-label propagation plus
 pointer jumping: every round each cell takes the smallest label among itself and its
 touching cells, then jumps to the label of its label. Labels only fall and always
 name a cell of the same component, so at the fixed point every cell carries its
-component's smallest cell. Each round is a few joins and one `groupBy` over the hot
+component's smallest cell. Each round is two joins and one `groupBy` over the hot
 cells and their edges; lineage is cut every round with a reliable checkpoint in the
 session's shared checkpoint folder, so a lost executor never replays earlier rounds.
 """
@@ -39,31 +39,20 @@ def _lng_of(node: Column) -> Column:
 def connected_labels(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label): the smallest node of each node's component.
 
-    `nodes` has a `node` column; `edges` has `src`, `dst` in both directions."""
+    `nodes` has a `node` column; `edges` has `src`, `dst` in both directions, both among the
+    nodes. Labels and edges grow with the input and compress well in files, so their joins shuffle
+    both sides; none is gathered in the driver to be broadcast."""
     checkpoint_root(spark)
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     while True:
-        spread = (
-            edges.join(labels.withColumnRenamed("node", "dst"), "dst")
-            .groupBy(F.col("src").alias("node"))
-            .agg(F.min("label").alias("label"))
-        )
-        spread = spread.join(labels.withColumnRenamed("label", "own"), "node", "right").select(
-            "node", F.least(F.coalesce("label", "own"), F.col("own")).alias("label")
-        )
+        own = labels.select("node", "label", F.col("label").alias("old"))
+        met = edges.join(own.select(F.col("node").alias("dst"), "label").hint("merge"), "dst")
+        spread = met.select(F.col("src").alias("node"), "label", F.lit(None).cast("long").alias("old")).union(own)
+        spread = spread.groupBy("node").agg(F.min("label").alias("label"), F.min("old").alias("old"))
         jump = spread.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        jumped = spread.join(jump, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .filter(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
+        labels = spread.join(jump.hint("merge"), "label").select("node", F.least("label", "hop").alias("label"), "old").checkpoint()
+        if labels.filter("label != old").isEmpty():
+            return labels.select("node", "label")
 
 
 def hotspot_clusters(spark: SparkSession, cells: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:

@@ -53,6 +53,12 @@ def test_fingerprints_and_groups_match_all_pairs(spark):
     assert [got[i].component_id for i in range(len(texts))] == smallest_reachable(linked)
 
 
+def test_groups_are_joined_without_a_broadcast(spark, capsys):
+    simhash.near_duplicates(table(spark, [prose(1, 60), prose(2, 60)])).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_long_texts_are_counted_in_parts(monkeypatch):
     monkeypatch.setattr(simhash, "AT_ONCE", 7)
     assert simhash.fingerprint(prose(1, 60)) == plain_fingerprint(prose(1, 60))
