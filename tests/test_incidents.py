@@ -100,6 +100,14 @@ def test_nearest_cells_equal_all_distances(spark):
         assert got[i] == want[i] or [_haversine(*places[i], *c) for c in got[i]] == far(i, want[i]), places[i]
 
 
+def test_locations_of_one_square_share_their_search(spark, capsys):
+    cells = _cells(spark, random.Random(9)).withColumns({"total_accidents": F.lit(1), "risk_score": F.lit(2.0)})
+    probes = spark.createDataFrame([(1, 25.001, 121.5)], "probe_id long, lat double, lng double")
+    nearest.nearest_any_distance(probes, cells).explain()
+    windows = [line for line in capsys.readouterr().out.splitlines() if "Window" in line]
+    assert windows and not any("probe_id" in line for line in windows)
+
+
 def test_radius_join_is_exact_beyond_the_poles(spark):
     cells = _cells(spark, random.Random(2)).cache()
     probes = spark.createDataFrame([(i, *p, 60.0) for i, p in enumerate(PLACES)], "probe_id long, lat double, lng double, radius_km double")
