@@ -3,7 +3,8 @@
 A cell's totals only grow when accidents are loaded. So its history is a version for every load
 that brought it some, valid until the next; and a grid's largest raw score is the largest of any
 version so far. A request is scored from the versions valid at its moment, and no earlier grid is
-ever rebuilt.
+ever rebuilt. Loads are cut into periods, and versions are listed by the periods they were valid in,
+so that a request doesn't meet the whole history of the cells around it.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from georisk.config import DEFAULT, RiskConfig
 from georisk.functions import exact_mean, normalised_score, raw_score, risk_level, tenths
 from georisk.operators.grid import CELL_KEYS, with_centres
 from georisk.operators.spatial import NO_DATA, PROBE_COLUMNS, radius_pairs, validate_probes
+from georisk.workspace import stage
+
+PERIODS = 128  # with no more loads than that, each has its own period
 
 LEVELS = ("HIGH", "MEDIUM", "LOW", NO_DATA)
 
@@ -32,26 +36,46 @@ def cell_versions(accidents: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     )
 
 
-def peaks_by_day(versions: DataFrame, until: DataFrame) -> DataFrame:
-    """The largest raw score so far, from peak_from until peak_to, once for every day it was valid on.
+def load_peaks(versions: DataFrame) -> DataFrame:
+    """Every load with the largest raw score so far, valid from peak_from until peak_to, and its period.
 
-    There is one row for each load, a few a month, so they are put in order together. `until`
-    has one row with the last day needed, as `last_day`."""
+    There is one row for each load, a few a month, so they are put in order together."""
     order = Window.orderBy("peak_from")
     loads = versions.groupBy(F.col("valid_from").alias("peak_from")).agg(F.max("raw").alias("raw"))
-    peaks = loads.select("peak_from", F.lead("peak_from").over(order).alias("peak_to"), F.max("raw").over(order).alias("peak"))
+    return loads.select(
+        "peak_from", F.lead("peak_from").over(order).alias("peak_to"), F.max("raw").over(order).alias("peak"),
+        F.ntile(PERIODS).over(order).alias("period"),
+    )
+
+
+def by_day(peaks: DataFrame, until: DataFrame) -> DataFrame:
+    """`peaks`, once for every `day` they were valid on.
+
+    `until` has one row with the last day needed, as `last_day`."""
     first = F.to_date("peak_from")
     last = F.greatest(first, F.coalesce(F.to_date("peak_to"), F.col("last_day")))
-    return peaks.crossJoin(F.broadcast(until)).select("peak_from", "peak_to", "peak", F.explode(F.sequence(first, last)).alias("day"))
+    return peaks.crossJoin(F.broadcast(until)).select(*peaks.columns, F.explode(F.sequence(first, last)).alias("day"))
+
+
+def by_period(versions: DataFrame, peaks: DataFrame) -> DataFrame:
+    """`versions`, once for every `period` they were valid in."""
+    begun = peaks.select(F.col("peak_from").alias("valid_from"), F.col("period").alias("first"))
+    ended = peaks.filter("peak_to is not null").select(F.col("peak_to").alias("valid_to"), F.col("period").alias("last"))
+    listed = versions.join(begun, "valid_from").join(ended, "valid_to", "left")
+    latest = F.broadcast(peaks.agg(F.max("period").alias("latest")))
+    periods = F.sequence("first", F.coalesce("last", "latest"))
+    return listed.crossJoin(latest).select(*versions.columns, F.explode(periods).alias("period"))
 
 
 def replayed(locations: DataFrame, versions: DataFrame, scored: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Score, level and cells of every location when it was requested, and its `scored` ones now."""
     probes = validate_probes(locations, cfg).select(*PROBE_COLUMNS, "requested_at", F.to_date("requested_at").alias("day"))
-    peaks = peaks_by_day(versions, locations.agg(F.max(F.to_date("requested_at")).alias("last_day")))
+    peaks = stage(load_peaks(versions), "load-peaks")
+    days = by_day(peaks, locations.agg(F.max(F.to_date("requested_at")).alias("last_day")))
     within = lambda start, end: (F.col("requested_at") >= F.col(start)) & (F.col(end).isNull() | (F.col("requested_at") < F.col(end)))
-    known = probes.join(peaks, "day").filter(within("peak_from", "peak_to")).drop("day", "peak_from", "peak_to")
-    pairs = radius_pairs(known, with_centres(versions, cfg), cfg).filter(within("valid_from", "valid_to"))
+    known = probes.join(days, "day").filter(within("peak_from", "peak_to")).drop("day", "peak_from", "peak_to")
+    states = by_period(with_centres(versions, cfg), peaks)
+    pairs = radius_pairs(known, states, cfg, shared=("period",)).filter(within("valid_from", "valid_to"))
     sums = pairs.groupBy("probe_id").agg(
         F.count(F.lit(1)).alias("cells"), F.sum(tenths(normalised_score(F.col("raw"), F.col("peak")))).alias("tenths")
     )

@@ -158,15 +158,16 @@ def probe_tiles(probes: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     return explode_tiles(probe_ranges(probes, cfg)).drop("_width")
 
 
-def radius_pairs(probes: DataFrame, cells: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
+def radius_pairs(probes: DataFrame, cells: DataFrame, cfg: RiskConfig = DEFAULT, shared: tuple[str, ...] = ()) -> DataFrame:
     """All (probe, cell) pairs with the cell centre within the probe's radius.
 
     `probes` needs lat, lng, radius_km and is_valid (see validate_probes) plus any key
     columns; `cells` needs lat_idx, lng_idx, grid_lat, grid_lng plus any payload.
-    Column names of the two sides must not clash. Adds distance_km, unrounded."""
+    Column names of the two sides must not clash, except for `shared` ones, which must be
+    equal in both rows of a pair. Adds distance_km, unrounded."""
     pt = probe_tiles(probes, cfg)
     ct = cell_tiles(cells, cfg)
-    joined = pt.join(ct, ["_level", "_ti", "_tj"], "inner")
+    joined = pt.join(ct, [*shared, "_level", "_ti", "_tj"], "inner")
     in_range = (
         F.col("lat_idx").between(F.col("_lo_i"), F.col("_hi_i"))
         & F.col("lng_idx").between(F.col("_lo_j"), F.col("_hi_j"))

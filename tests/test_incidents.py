@@ -138,6 +138,19 @@ def test_replay_equals_the_grid_rebuilt_at_each_moment(spark):
             assert moment < moments[-2] or own.score_then == own.score_now
 
 
+@pytest.mark.parametrize("periods, listed", [(128, {1: [1], 2: [2, 3, 4], 3: [3, 4]}), (2, {1: [1], 2: [1, 2], 3: [2]})])
+def test_versions_are_listed_by_the_periods_they_were_valid_in(spark, monkeypatch, periods, listed):
+    monkeypatch.setattr(history, "PERIODS", periods)
+    # Four loads; the version of the first ends with the second.
+    day = lambda d: d and dt.datetime(2025, 4, d)
+    rows = [(1, day(1), day(2)), (2, day(2), None), (3, day(3), None), (4, day(4), None)]
+    versions = spark.createDataFrame(rows, "raw long, valid_from timestamp, valid_to timestamp")
+    found = defaultdict(list)
+    for r in history.by_period(versions, history.load_peaks(versions)).collect():
+        found[r.raw].append(r.period)
+    assert {raw: sorted(set(found[raw])) for raw in listed} == listed
+
+
 def test_backtest_counts_later_accidents_by_earlier_level(spark):
     cell = lambda i: f"25.{i:02d}"
     before = [party(i, lat=cell(1)) for i in range(10)] + [party(20, lat=cell(2))]
