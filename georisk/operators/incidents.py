@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,10 @@ from georisk.functions import haversine_km
 from georisk.operators.clean import accident_rows, typed_party_rows
 
 SHARED = ("occur_date", "time_hhmmss", "location_text")
+# Groups of accidents are so many searches long and wide.
+SEARCHES_LONG = 48
+TILES_WIDE = 25
+PAIRS_AT_ONCE = 1 << 19
 TIME_OF_DAY = r"^([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]$"
 
 
@@ -101,11 +107,51 @@ def repaired_rows(raw: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     ).distinct()
 
 
+def earlier_nearby(rows: pd.DataFrame, asked: np.ndarray, radius_km: float, seconds: int, earth_km: float) -> pd.DataFrame:
+    """For the `asked` rows that have some: the number of earlier rows nearby, and the latest of those.
+
+    Rows are put in order by tile and moment, latest record first. So what happened in a tile in
+    the `seconds` before a row is one stretch, and its last row in range the latest."""
+    stride = int(rows["tj"].max() - rows["tj"].min()) + 3
+    tile = ((rows["ti"] - rows["ti"].min() + 1) * stride + rows["tj"] - rows["tj"].min() + 1).to_numpy(np.int64)
+    moment = (rows["moment"] - rows["moment"].min()).to_numpy(np.int64)
+    order = np.lexsort((-rows["record_id"].to_numpy(np.int64), moment, tile))
+    rows, asked, tile, moment = rows.iloc[order], asked[order], tile[order], moment[order]
+    span = int(moment.max()) + seconds + 1
+    places, ids = tile * span + moment, rows["record_id"].to_numpy(np.int64)
+    lat, lng = np.radians(rows["lat"].to_numpy()), np.radians(rows["lng"].to_numpy())
+    farthest = math.sin(min(radius_km / earth_km, math.pi) / 2) ** 2
+    own = np.flatnonzero(asked)
+    number, latest = np.zeros(len(rows), np.int64), np.full(len(rows), -1)
+    for step in [i * stride + j for i in (-1, 0, 1) for j in (-1, 0, 1)]:
+        there = (tile[own] + step) * span
+        start = np.searchsorted(places, there + np.maximum(moment[own] - seconds, 0))
+        sizes = np.searchsorted(places, there + moment[own]) - start
+        until = np.cumsum(sizes)
+        for part in np.split(np.arange(len(own)), np.flatnonzero(np.diff(until // PAIRS_AT_ONCE)) + 1):
+            size = sizes[part]
+            a = np.repeat(own[part], size)
+            b = np.arange(len(a)) + np.repeat(start[part] - np.cumsum(size) + size, size)
+            half = np.sin((lat[b] - lat[a]) / 2) ** 2 + np.cos(lat[a]) * np.cos(lat[b]) * np.sin((lng[b] - lng[a]) / 2) ** 2
+            a, b = a[half <= farthest], b[half <= farthest]
+            number += np.bincount(a, minlength=len(rows)) if len(a) else 0
+            last = np.flatnonzero(np.append(a[1:] != a[:-1], True)[: len(a)])
+            a, b = a[last], b[last]
+            old = latest[a]
+            later = (old < 0) | (moment[b] > moment[old]) | ((moment[b] == moment[old]) & (ids[b] < ids[old]))
+            latest[a[later]] = b[later]
+    found = np.flatnonzero(number)
+    columns = ["record_id", "moment", "lat", "lng"]
+    primary = rows[columns].iloc[latest[found]].add_prefix("e_").reset_index(drop=True)
+    return rows[columns].iloc[found].reset_index(drop=True).assign(earlier_accidents=number[found]).join(primary)
+
+
 def secondary_accidents(raw: DataFrame, cfg: RiskConfig = DEFAULT, radius_km: float = 2.0, seconds: int = 7200) -> DataFrame:
     """Accidents with others at most `radius_km` away in the `seconds` before, and the latest of those.
 
-    Accidents are listed by tile and stretch of time, both as wide as the search, and looked up
-    from their own and the neighbouring tiles, in their own stretch and the one before."""
+    Accidents are grouped by areas and stretches of time much wider than the search; those near a
+    border also go to the neighbours. So each is shuffled about once and finds all earlier ones in
+    its own group, and pairs, which grow with the density of accidents, never leave a task."""
     box = cfg.box
     time, date = padded_time(), F.try_to_timestamp("occur_date", F.lit("yyyyMMdd")).cast("date")
     whole = F.col("occur_date").rlike("^[0-9]{8}$") & time.rlike(TIME_OF_DAY)
@@ -115,19 +161,22 @@ def secondary_accidents(raw: DataFrame, cfg: RiskConfig = DEFAULT, radius_km: fl
     farthest = max(abs(box.lat_min), abs(box.lat_max))
     tile = lambda c, width: F.floor(F.col(c) / width)
     rows = accident_rows(raw, cfg).select("record_id", "lat", "lng", moment.alias("moment")).distinct().filter("moment is not null").select(
-        "record_id", "moment", "lat", "lng", F.floor(F.col("moment") / seconds).alias("slot"),
-        tile("lat", degrees).alias("ti"), tile("lng", degrees / math.cos(math.radians(farthest))).alias("tj"),
+        "record_id", "moment", "lat", "lng", tile("lat", degrees).alias("ti"), tile("lng", degrees / math.cos(math.radians(farthest))).alias("tj"),
+    )
+    length = SEARCHES_LONG * seconds
+    groups = lambda c, width, *steps: F.explode(F.array_distinct(F.array(*[F.floor((F.col(c) + s) / width) for s in steps])))
+    sent = rows.withColumn("time_group", groups("moment", length, 0, seconds))
+    sent = sent.withColumn("i_group", groups("ti", TILES_WIDE, -1, 0, 1)).withColumn("j_group", groups("tj", TILES_WIDE, -1, 0, 1))
+
+    def of_group(rows: pd.DataFrame) -> pd.DataFrame:
+        own = (rows["moment"] // length == rows["time_group"]) & (rows["ti"] // TILES_WIDE == rows["i_group"]) & (rows["tj"] // TILES_WIDE == rows["j_group"])
+        return earlier_nearby(rows, own.to_numpy(), radius_km, seconds, cfg.earth_radius_km)
+
+    found = sent.groupBy("time_group", "i_group", "j_group").applyInPandas(
+        of_group, "record_id long, moment long, lat double, lng double, earlier_accidents long, e_record_id long, e_moment long, e_lat double, e_lng double"
     )
-    earlier = rows.select("slot", "ti", "tj", *[F.col(c).alias(f"e_{c}") for c in ("record_id", "moment", "lat", "lng")])
-    around = lambda c, *steps: F.explode(F.array(*[F.col(c) + s for s in steps]))
-    asked = rows.withColumn("slot", around("slot", -1, 0)).withColumn("ti", around("ti", -1, 0, 1)).withColumn("tj", around("tj", -1, 0, 1))
-    distance = haversine_km(F.col("lat"), F.col("lng"), F.col("e_lat"), F.col("e_lng"), cfg.earth_radius_km)
-    since = F.col("moment") - F.col("e_moment")
-    pairs = asked.join(earlier, ["slot", "ti", "tj"]).filter(since.between(1, seconds)).withColumn("distance_km", distance)
-    latest = F.min(F.struct(since.alias("since"), F.col("e_record_id").alias("id"), "distance_km"))
-    return pairs.filter(F.col("distance_km") <= radius_km).groupBy("record_id").agg(
-        F.count(F.lit(1)).alias("earlier_accidents"), latest.alias("latest")
-    ).select(
-        "record_id", "earlier_accidents", F.col("latest.id").alias("primary_record_id"),
-        F.floor(F.col("latest.since") / 60).cast("int").alias("minutes_after"), "latest.distance_km",
+    return found.select(
+        "record_id", "earlier_accidents", F.col("e_record_id").alias("primary_record_id"),
+        F.floor((F.col("moment") - F.col("e_moment")) / 60).cast("int").alias("minutes_after"),
+        haversine_km(F.col("lat"), F.col("lng"), F.col("e_lat"), F.col("e_lng"), cfg.earth_radius_km).alias("distance_km"),
     )

@@ -6,6 +6,8 @@ import datetime as dt
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,7 +65,10 @@ def test_bad_coordinates_are_repaired(spark):
     assert {(r.record_id, r.lat, r.lng) for r in recovered} == {(7, 25.03, 121.5), (9, 24.25, 121.5)}
 
 
-def test_secondary_accidents_equal_all_pairs(spark):
+@pytest.mark.parametrize("length, width", [(incidents.SEARCHES_LONG, incidents.TILES_WIDE), (1, 2)])
+def test_secondary_accidents_equal_all_pairs(spark, monkeypatch, length, width):
+    monkeypatch.setattr(incidents, "SEARCHES_LONG", length)
+    monkeypatch.setattr(incidents, "TILES_WIDE", width)
     chance, rows = random.Random(4), []
     for i in range(400):
         moment = dt.datetime(2025, 3, 1, 20) + dt.timedelta(seconds=chance.randrange(0, 40_000, 60))
@@ -81,6 +86,19 @@ def test_secondary_accidents_equal_all_pairs(spark):
     assert got == want and len(want) > 50
 
 
+def test_pairs_of_accidents_are_neither_joined_nor_shuffled(spark, capsys):
+    incidents.secondary_accidents(parties(spark, ACCIDENTS)).explain()
+    plan = capsys.readouterr().out
+    assert "FlatMapGroupsInPandas" in plan and "Join" not in plan
+
+
+def test_many_pairs_are_compared_in_parts(monkeypatch):
+    rows = pd.DataFrame({"record_id": range(50), "moment": range(50), "lat": 25.0, "lng": 121.0, "ti": 7, "tj": 9})
+    monkeypatch.setattr(incidents, "PAIRS_AT_ONCE", 16)
+    found = incidents.earlier_nearby(rows, np.arange(50) % 2 == 1, 1.0, 30, DEFAULT.earth_radius_km)
+    assert [(r.record_id, r.earlier_accidents, r.e_record_id) for r in found.itertuples()] == [(i, min(i, 30), i - 1) for i in range(1, 50, 2)]
+
+
 PLACES = [(155.0, -59.0), (-205.0, 301.0), (25.0, 121.5 + 360), (0.0, 0.0), (-24.0, -59.0), (121.5, 25.0), (90.0, 0.0), (-270.0, 10.0), (270.0, 3.0), (24.9, 121.4)]
 
 
