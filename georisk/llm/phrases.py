@@ -32,8 +32,8 @@ LEAST_COUNT = 30
 COVERED = 80  # a phrase goes if a longer one has so many percent of its count
 TOP = 2000
 SCALE = 2_000_000
-SHARD_BYTES = 4 << 20  # text whose paths are sorted together
-RANGE_BYTES = 24 << 20  # text for each range of paths
+SHARD_BYTES = 2 << 20  # text whose paths are sorted together, in some 70 times the memory
+RANGE_BYTES = 12 << 20  # text for each range of paths
 BREAK = 0xFF  # never part of UTF-8
 # A to Z in lower case, and whatever ends a piece as BREAK.
 PREPARED = bytes(BREAK if c in b".,;:!?\n\x0b\x0c\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -161,3 +162,12 @@ def test_empty_tables_and_very_long_texts(spark):
     for run in (simhash.near_duplicates, phrases.collocations, lambda d: alignment.align_corpus(d, *files)):
         assert run(docs.limit(0)).count() == 0
         assert run(docs).count() == (1 if run is phrases.collocations else 2)
+
+
+def test_counting_phrases_takes_little_memory():
+    text = next(phrases.stretches("\n".join([prose(3, 50)] * 16_000), phrases.SHARD_BYTES))
+    tracemalloc.start()
+    list(phrases.shard([text], 32))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 90 << 20
