@@ -36,7 +36,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _PLAIN_SPACE = re.compile(r"(?<=\S) (?=\S)")
 # Bounds on what a worker remembers, in entries; beyond them it starts afresh.
-KEPT_WORDS = 700_000
+KEPT_WORDS = 500_000
 KEPT_STATES = 200_000
 KEPT_PAIRS = 600_000
 IDS_AT_ONCE = 4096
@@ -252,6 +252,13 @@ def kept_in_worker(make: Callable[..., object], *args: bytes | str) -> object:
     return _kept[key]
 
 
+def free_kept() -> None:
+    """Forget what earlier tasks kept in this Python worker; for tasks that have no use for it.
+
+    Spark reuses workers, and what an encoder remembers takes hundreds of megabytes in each."""
+    _kept.clear()
+
+
 def token_table(rank_file: bytes) -> dict[int, bytes]:
     """The bytes of every token by id."""
     return {rank: token for token, rank in read_ranks(rank_file).items()}

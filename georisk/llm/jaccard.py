@@ -38,6 +38,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from georisk.llm.bpe import free_kept
 from georisk.llm.sized import MOST_BROADCAST, ids_for_join
 from georisk.operators.clusters import connected_labels
 from georisk.workspace import stage
@@ -139,6 +140,7 @@ def summaries(docs: DataFrame, length: int, text: str) -> DataFrame:
     """(doc_id, n_shingles, node, parity) of every document; node is a hash of the set."""
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_kept()
         for frame in frames:
             rows = []
             for doc_id, value in zip(frame["doc_id"], frame["text"]):
@@ -158,6 +160,7 @@ def marked(docs: DataFrame, percent: int, length: int, text: str) -> DataFrame:
     """(node, mark): every signature of the documents' sets."""
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_kept()
         for frame in frames:
             nodes, marks = [], [np.empty(0, np.uint64)]
             for value in frame["text"]:

@@ -14,7 +14,7 @@ import sentencepiece
 import xxhash
 from tokenizers import Tokenizer
 
-from georisk.llm import alignment, phrases, simhash
+from georisk.llm import alignment, bpe, jaccard, phrases, simhash
 from tests.llm.test_corpus import ODD, prose, table, vocabulary
 
 
@@ -164,6 +164,23 @@ def test_empty_tables_and_very_long_texts(spark):
         assert run(docs).count() == (1 if run is phrases.collocations else 2)
 
 
+class Tasks:
+    """Stands in for a table and returns the function that would run in its tasks."""
+
+    def select(self, *columns):
+        return self
+
+    def mapInPandas(self, function, schema):
+        return function
+
+
+def test_later_steps_free_what_an_encoder_kept(spark):
+    for step in (jaccard.summaries(Tasks(), 4, "text"), jaccard.marked(Tasks(), 85, 4, "text")):
+        bpe.kept_in_worker(str, "anything")
+        list(step(iter(())))
+        assert not bpe._kept
+
+
 def test_counting_phrases_takes_little_memory():
     text = next(phrases.stretches("\n".join([prose(3, 50)] * 16_000), phrases.SHARD_BYTES))
     tracemalloc.start()
