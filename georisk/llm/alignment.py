@@ -27,12 +27,12 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from georisk.llm.bpe import _PLAIN_SPACE, SPLIT_PATTERN, OddSpace, WordMemo, kept_in_worker
+from georisk.llm.bpe import _PLAIN_SPACE, SPLIT_PATTERN, OddSpace, WordMemo, free_kept, kept_in_worker
 from georisk.llm.sized import MOST_BROADCAST
 from georisk.llm.token_counts import byte_letters
 from georisk.workspace import stage
 
-KEPT_WORDS = 600_000
+KEPT_WORDS = 450_000
 ROWS_AT_ONCE = 200
 SECOND_IDS = 1 << 20  # a pair is one number: first id * SECOND_IDS + second id
 COLUMNS = "doc_id long, n_a long, n_b long, groups string, same binary, pairs array<long>, times array<long>"
@@ -135,6 +135,7 @@ def same_counts(rows: DataFrame, same: np.ndarray) -> DataFrame:
     """(pair, n) of the groups kept as bare ids, summed in one vector for each task."""
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_kept()
         total = np.zeros(len(same), np.int64)
         for frame in frames:
             total += np.bincount(np.frombuffer(b"".join(frame["same"]), "<u4"), minlength=len(same))
@@ -172,6 +173,7 @@ def align_corpus(docs: DataFrame, first: bytes, second: bytes, text: str = "text
     shared = spark.sparkContext.broadcast(weights)
 
     def of_same(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_kept()
         for frame in frames:
             ids = [np.frombuffer(s, "<u4") for s in frame.pop("same")]
             n, best = np.array([shared.value[:, i].sum(1) for i in ids], np.int64).reshape(-1, 2).T

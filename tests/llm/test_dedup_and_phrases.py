@@ -9,6 +9,7 @@ import re
 import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 import xxhash
@@ -175,7 +176,7 @@ class Tasks:
 
 
 def test_later_steps_free_what_an_encoder_kept(spark):
-    for step in (jaccard.summaries(Tasks(), 4, "text"), jaccard.marked(Tasks(), 85, 4, "text")):
+    for step in (jaccard.summaries(Tasks(), 4, "text"), jaccard.marked(Tasks(), 85, 4, "text"), alignment.same_counts(Tasks(), np.array([0]))):
         bpe.kept_in_worker(str, "anything")
         list(step(iter(())))
         assert not bpe._kept
