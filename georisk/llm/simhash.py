@@ -8,7 +8,11 @@ one with the set bit is looked up without it, so that every pair meets from one
 fetched counts as a link only if the whole distance is small enough.
 
 Equal fingerprints are one node, however many documents have them. Documents link through
-others: component_id is the smallest doc_id reachable.
+others: component_id is the smallest doc_id reachable. A large group of near-copies has very many
+close pairs, far more than are needed to hold it together. So each fingerprint is first listed
+under itself and all that differ in one bit. Those that meet there differ in two bits at most,
+and each is linked with the smallest of them. This joins everything up to two bits apart with
+at most 65 links for each, and the index need only find links between the resulting groups.
 
 Defined results for unusual input: NULL, empty and blank texts have fingerprint zero and link
 like any other; repeated rows get equal results; an empty table gives an empty result; only
@@ -22,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from georisk.operators.clusters import connected_labels
@@ -63,22 +67,33 @@ def fingerprints(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select("doc_id", F.col(text).alias("text")).mapInPandas(batches, "doc_id long, node long")
 
 
+def star_links(nodes: DataFrame) -> DataFrame:
+    """(src, dst): links that connect all fingerprints of `nodes` within two bits, directly or through others."""
+    flipped = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda i: F.col("node").bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), i)))
+    listed = nodes.select("node", F.explode(F.concat(F.array("node"), flipped)).alias("centre"))
+    met = listed.withColumn("low", F.min("node").over(Window.partitionBy("centre")))
+    return met.filter("low < node").select(F.col("node").alias("src"), F.col("low").alias("dst")).distinct()
+
+
 def close_pairs(nodes: DataFrame) -> DataFrame:
     """(src, dst): all pairs of different fingerprints of `nodes` within `DISTANCE` bits.
 
-    A pair whose halves are both close comes twice."""
+    If `nodes` has a column `label`, only pairs with different labels. A pair whose halves are
+    both close comes twice."""
+    if "label" not in nodes.columns:
+        nodes = nodes.withColumn("label", F.col("node"))
     low = F.col("node").bitwiseAND((1 << HALF) - 1)
     high = F.shiftrightunsigned("node", HALF)
     halves = F.posexplode(F.array(low, high)).alias("side", "half")
-    listed = nodes.select("node", halves)
+    listed = nodes.select("node", "label", halves)
     cleared = F.transform(F.sequence(F.lit(0), F.lit(HALF - 1)), lambda i: F.col("half").bitwiseAND(F.bitwise_not(F.call_function("shiftleft", F.lit(1).cast("long"), i))))
     asked = listed.select(
-        F.col("node").alias("other"), "side", F.col("half").alias("own"),
+        F.col("node").alias("other"), F.col("label").alias("other_label"), "side", F.col("half").alias("own"),
         F.explode(F.concat(F.array("half"), F.filter(cleared, lambda h: h != F.col("half")))).alias("half"),
     )
     near = F.bit_count(F.col("node").bitwiseXOR(F.col("other"))) <= DISTANCE
     once = (F.col("half") != F.col("own")) | (F.col("node") < F.col("other"))
-    return listed.join(asked.hint("merge"), ["side", "half"]).filter(near & once).select(F.col("node").alias("src"), F.col("other").alias("dst"))
+    return listed.join(asked.hint("merge"), ["side", "half"]).filter(near & once & (F.col("label") != F.col("other_label"))).select(F.col("node").alias("src"), F.col("other").alias("dst"))
 
 
 def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -87,10 +102,15 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     Fingerprints are about as many as documents, so every join shuffles both sides."""
     rows = stage(fingerprints(docs, text), "fingerprints")
     nodes = stage(rows.groupBy("node").agg(F.min("doc_id").alias("first_doc")), "distinct-fingerprints")
-    pairs = close_pairs(nodes.select("node"))
-    links = stage(pairs.union(pairs.select("dst", "src")).distinct(), "fingerprint-links")
-    labels = connected_labels(docs.sparkSession, links.select(F.col("src").alias("node")).distinct(), links)
-    grouped = nodes.join(labels.hint("merge"), "node", "left").withColumn("label", F.coalesce("label", "node"))
+
+    def labelled(links: DataFrame) -> DataFrame:
+        both = links.union(links.select("dst", "src"))
+        labels = connected_labels(docs.sparkSession, links.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), both)
+        return nodes.join(labels.hint("merge"), "node", "left").withColumn("label", F.coalesce("label", "node"))
+
+    stars = stage(star_links(nodes.select("node")), "fingerprint-stars")
+    across = stage(close_pairs(stage(labelled(stars), "star-groups").select("node", "label")).distinct(), "fingerprint-links")
+    grouped = labelled(stars.union(across))
     grouped = stage(grouped, "labelled-fingerprints")
     smallest = grouped.groupBy("label").agg(F.min("first_doc").alias("component_id"))
     components = grouped.join(smallest.hint("merge"), "label")

@@ -1,17 +1,17 @@
 """Connected hotspot areas: adjacent HIGH and MEDIUM cells grouped into clusters.
 
-Connected components are found with distributed minimum-label propagation plus
-pointer jumping: every round each cell takes the smallest label among itself and its
-touching cells, then jumps to the label of its label. Labels only fall and always
-name a cell of the same component, so at the fixed point every cell carries its
-component's smallest cell. Each round is two joins and one `groupBy` over the hot
-cells and their edges; lineage is cut every round with a reliable checkpoint in the
-session's shared checkpoint folder, so a lost executor never replays earlier rounds.
+Connected components are found by turning edges into stars. In every round each node hands
+its larger neighbours, then its smaller ones, over to the smallest node among its neighbours
+and itself. Edges that become equal fall together, so there are never more of them than at
+the start, and a dense component soon has about as many edges as nodes. At the end each node
+has one edge, to the smallest of its component. Lineage is cut every round with a reliable
+checkpoint in the session's shared checkpoint folder, so a lost executor never replays
+earlier rounds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from georisk.config import DEFAULT, RiskConfig
@@ -40,19 +40,20 @@ def connected_labels(spark: SparkSession, nodes: DataFrame, edges: DataFrame) ->
     """(node, label): the smallest node of each node's component.
 
     `nodes` has a `node` column; `edges` has `src`, `dst` in both directions, both among the
-    nodes. Labels and edges grow with the input and compress well in files, so their joins shuffle
-    both sides; none is gathered in the driver to be broadcast."""
+    nodes. Neighbours are grouped, not joined, so nothing is gathered in the driver."""
     checkpoint_root(spark)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    smallest = F.least("src", F.min("dst").over(Window.partitionBy("src")))
+    both = edges.select("src", "dst").filter("src != dst")
     while True:
-        own = labels.select("node", "label", F.col("label").alias("old"))
-        met = edges.join(own.select(F.col("node").alias("dst"), "label").hint("merge"), "dst")
-        spread = met.select(F.col("src").alias("node"), "label", F.lit(None).cast("long").alias("old")).union(own)
-        spread = spread.groupBy("node").agg(F.min("label").alias("label"), F.min("old").alias("old"))
-        jump = spread.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        labels = spread.join(jump.hint("merge"), "label").select("node", F.least("label", "hop").alias("label"), "old").checkpoint()
-        if labels.filter("label != old").isEmpty():
-            return labels.select("node", "label")
+        larger = both.withColumn("low", smallest).filter("dst > src").select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
+        met = larger.withColumn("low", smallest)
+        moved = met.filter("dst != low").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+        stars = moved.union(met.select("src", F.col("low").alias("dst"))).distinct().checkpoint()
+        both = stars.union(stars.select("dst", "src"))
+        ends = stars.select(F.col("src").alias("node"), F.lit(1).alias("up")).union(stars.select("dst", F.lit(0)).distinct())
+        if ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("up").alias("n")).filter("up > 0 and n > 1").isEmpty():
+            own = nodes.select("node", F.col("node").alias("label"))
+            return own.union(stars).groupBy("node").agg(F.min("label").alias("label"))
 
 
 def hotspot_clusters(spark: SparkSession, cells: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:

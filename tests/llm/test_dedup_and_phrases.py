@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -16,6 +17,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from georisk.llm import alignment, bpe, jaccard, phrases, simhash
+from georisk.operators.clusters import connected_labels
 from tests.llm.test_corpus import ODD, prose, table, vocabulary
 
 
@@ -78,6 +80,27 @@ def test_close_fingerprints_are_found_whatever_bits_differ(spark):
     assert {(min(r), max(r)) for r in found} == want
 
 
+def test_a_dense_group_of_fingerprints_needs_few_links(spark):
+    near = [sum(1 << b for b in bits) for n in range(4) for bits in itertools.combinations(range(12), n)]
+    nodes = spark.createDataFrame([(n,) for n in near], "node long")
+    links = {(r.src, r.dst) for r in simhash.star_links(nodes).collect()}
+    assert all((a ^ b).bit_count() <= 2 for a, b in links)
+    assert len(links) < 12 * len(near) < simhash.close_pairs(nodes).distinct().count() / 2
+    both = spark.createDataFrame([*links, *[(b, a) for a, b in links]], "src long, dst long")
+    labels = connected_labels(spark, nodes, both)
+    assert {r.label for r in labels.collect()} == {0}
+    assert simhash.close_pairs(labels).count() == 0
+
+
+def test_components_of_long_paths_and_lone_nodes(spark):
+    chance, order = random.Random(3), list(range(300))
+    chance.shuffle(order)
+    path = [(a, b) for a, b in zip(order[:200], order[1:200])]
+    both = spark.createDataFrame([*path, *[(b, a) for a, b in path], (order[250], order[250])], "src long, dst long")
+    got = {r.node: r.label for r in connected_labels(spark, spark.range(300).toDF("node"), both).collect()}
+    assert got == {n: min(order[:200]) if i < 200 else n for i, n in enumerate(order)}
+
+
 def plain_collocations(docs: list[tuple[str, str | None]], least: int) -> dict[str, list[tuple]]:
     counts: dict[str, Counter] = {}
     for lang, text in docs:
