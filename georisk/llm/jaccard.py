@@ -13,9 +13,10 @@ Unrelated texts meet where a part holds nothing but a common line. Linked sets t
 the most others. The rarest common signature of two linked sets always stays.
 
 Equal sets are one node, however many documents have them. Nodes that share signatures are
-compared in two steps, so that a large group of near-copies doesn't lead to all its pairs:
-first each with the two outermost nodes that it meets most often; then, since similarity isn't
-transitive, all that ended up in different components. Before two texts are fetched for the
+compared in steps, so that a large group of near-copies doesn't lead to all its pairs: first
+each with the two outermost nodes that it meets most often; then, a few times, each with the
+most similar of those that come next to it when every signature's nodes are shuffled; at last,
+since similarity isn't transitive, all that are still in different components. Before two texts are fetched for the
 exact count, 512 parity bits of each must allow the similarity: every unequal bit proves an
 unequal element.
 
@@ -50,6 +51,8 @@ PARITY_BITS = 512
 FEW = 4  # up to so many differences, subsets of two parts are enumerated
 MOST_ROOM = 31
 CUTS = 3  # so often is the domain cut anew for sets that fill too few parts
+ROUNDS = 3  # so often are nodes compared with neighbours of other components
+NEIGHBOURS = 3  # with so many of them each time
 BLOCK = 1000  # nodes compared with the same other node in one task
 FIRST = -1  # marks the node that the following ones are compared with; nodes are never negative
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -173,12 +176,31 @@ def marked(docs: DataFrame, percent: int, length: int, text: str) -> DataFrame:
     return docs.select(F.col(text).alias("text")).mapInPandas(batches, "node long, mark long")
 
 
+def least_difference(a: str, b: str) -> Column:
+    """How many elements of two nodes differ at least, by their sizes and parity bits."""
+    unequal = sum((F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    return F.greatest(unequal, F.abs(F.col(f"{a}.n_shingles") - F.col(f"{b}.n_shingles")))
+
+
 def can_link(a: str, b: str, percent: int) -> Column:
     """Whether sizes and parity bits of two nodes allow the similarity."""
     sizes = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
-    unequal = sum((F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
-    gap = F.abs(F.col(f"{a}.n_shingles") - F.col(f"{b}.n_shingles"))
-    return F.greatest(unequal, gap) * (100 + percent) <= sizes * (100 - percent)
+    return least_difference(a, b) * (100 + percent) <= sizes * (100 - percent)
+
+
+def neighbours(mixed: DataFrame, turn: int, percent: int) -> DataFrame:
+    """(a_node, b_node): for every node the most similar nodes of other components next to it.
+
+    The nodes of each signature are put in an order that looks random and differs by signature
+    and `turn`, so the pairs looked at are no more than the rows of `mixed`."""
+    one = F.struct("node", "label", "n_shingles", "parity")
+    order = Window.partitionBy("mark").orderBy(F.xxhash64("node", "mark", F.lit(turn)), "node")
+    met = mixed.select(one.alias("a"), F.lead(one).over(order).alias("b")).filter(F.col("a.label") != F.col("b.label"))
+    met = met.filter(can_link("a", "b", percent)).select("a.node", F.col("b.node").alias("other"), least_difference("a", "b").alias("gap"))
+    both = met.union(met.select("other", "node", "gap"))
+    nearest = both.groupBy("node").agg(F.slice(F.sort_array(F.collect_set(F.struct("gap", "other"))), 1, NEIGHBOURS).alias("near"))
+    pairs = nearest.select("node", F.explode("near.other").alias("other"))
+    return pairs.select(F.least("node", "other").alias("a_node"), F.greatest("node", "other").alias("b_node"))
 
 
 def shared_signatures(docs: DataFrame, percent: int, length: int, text: str) -> DataFrame:
@@ -269,13 +291,25 @@ def near_copies(
     usual = members.groupBy("node").agg(F.mode("low", True).alias("low"), F.mode("high", True).alias("high"))
     links = compared(usual.select(F.explode(F.array("low", "high")).alias("a_node"), F.col("node").alias("b_node")).filter("a_node != b_node"))
     labels = labelled(links)
-    group = Window.partitionBy("mark")
-    mixed = (
-        members.select("mark", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        .withColumns({"least": F.min("label").over(group), "most": F.max("label").over(group)}).filter("least < most")
-        .select("mark", "node", "label").join(nodes.select("node", "n_shingles", "parity"), "node")
-    )
-    mixed = stage(mixed, "mixed-groups")
+
+    def mixed_groups() -> DataFrame:
+        """The signatures that nodes of several components have, with these nodes."""
+        group = Window.partitionBy("mark")
+        mixed = (
+            members.select("mark", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+            .withColumns({"least": F.min("label").over(group), "most": F.max("label").over(group)}).filter("least < most")
+            .select("mark", "node", "label").join(nodes.select("node", "n_shingles", "parity"), "node")
+        )
+        return stage(mixed, "mixed-groups")
+
+    mixed = mixed_groups()
+    for turn in range(ROUNDS):
+        more = compared(neighbours(mixed, turn, percent))
+        if more.isEmpty():
+            break
+        links = links.union(more)
+        labels = labelled(links)
+        mixed = mixed_groups()
     rest = mixed.alias("a").join(
         mixed.alias("b"), (F.col("a.mark") == F.col("b.mark")) & (F.col("a.label") < F.col("b.label")) & can_link("a", "b", percent)
     )

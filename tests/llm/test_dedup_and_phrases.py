@@ -101,6 +101,24 @@ def test_components_of_long_paths_and_lone_nodes(spark):
     assert got == {n: min(order[:200]) if i < 200 else n for i, n in enumerate(order)}
 
 
+def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
+    # Made up for the test: each text starts one word later than the one before, so it is similar to the nearest ones only.
+    words, compared = [f"w{i}" for i in range(540)], []
+    texts = [" ".join(words[i : i + 300]) for i in range(240)]
+
+    def counted(docs, pairs, *rest):
+        compared.append(pairs.count())
+        return verified(docs, pairs, *rest)
+
+    verified = jaccard.verified
+    monkeypatch.setattr(jaccard, "verified", counted)
+    sets = [set(jaccard.shingle_hashes(t).tolist()) for t in texts]
+    linked = [[j for j, b in enumerate(sets) if j != i and 100 * len(a & b) >= 85 * len(a | b)] for i, a in enumerate(sets)]
+    got = {r.doc_id: r.component_id for r in jaccard.near_copies(table(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == smallest_reachable(linked)
+    assert sum(compared) < 5 * len(texts)
+
+
 def plain_collocations(docs: list[tuple[str, str | None]], least: int) -> dict[str, list[tuple]]:
     counts: dict[str, Counter] = {}
     for lang, text in docs:
