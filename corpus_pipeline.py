@@ -54,7 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """(doc_id, n_tokens, ids): packed token ids, ready for training."""
     ranks = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    return bpe.encode(docs, ranks).select("doc_id", F.floor(F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+    return bpe.encode(docs, ranks, forget=True).select("doc_id", F.floor(F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
 
 STAGES = [

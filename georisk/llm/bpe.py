@@ -277,8 +277,13 @@ def read_vocabulary(path: str) -> bytes:
         return file.read()
 
 
-def encode(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN, text: str = "text") -> DataFrame:
-    """(doc_id, ids): the packed token ids of every whole text, without special tokens."""
+def encode(
+    docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN, text: str = "text", forget: bool = False
+) -> DataFrame:
+    """(doc_id, ids): the packed token ids of every whole text, without special tokens.
+
+    With `forget`, every task frees what its encoder remembered when it ends. That costs time, as
+    the next one starts afresh, but leaves the memory to the jobs that follow in the session."""
     shared = docs.sparkSession.sparkContext.broadcast(rank_file)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -286,6 +291,8 @@ def encode(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN, text
         for part in small_parts(rows):
             ids = pa.array([encoder.encode(t) for t in part["text"].to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([part["doc_id"], ids], ["doc_id", "ids"])
+        if forget:
+            free_kept()
 
     return docs.select("doc_id", F.col(text).alias("text")).mapInArrow(batches, "doc_id long, ids binary")
 

@@ -11,6 +11,7 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -223,6 +224,17 @@ def test_later_steps_free_what_an_encoder_kept(spark):
         assert not bpe._kept
 
 
+def test_an_encoder_that_forgets_leaves_no_memory_behind(spark, monkeypatch):
+    monkeypatch.setattr(Tasks, "sparkSession", spark, raising=False)
+    monkeypatch.setattr(Tasks, "mapInArrow", Tasks.mapInPandas, raising=False)
+    rows = pa.RecordBatch.from_pydict({"doc_id": [1], "text": ["some words"]})
+    kept, forgotten = (bpe.encode(Tasks(), vocabulary("byte_bpe_50k.tiktoken"), forget=f) for f in (False, True))
+    before = list(kept(iter([rows])))
+    assert bpe._kept
+    assert list(forgotten(iter([rows]))) == before
+    assert not bpe._kept
+
+
 def test_counting_phrases_takes_little_memory():
     text = next(phrases.stretches("\n".join([prose(3, 50)] * 16_000), phrases.SHARD_BYTES))
     tracemalloc.start()
