@@ -3,13 +3,11 @@
 Merging pairs until nothing merges has to look at a piece of text again and again. The
 same result can be read off from left to right: a sequence of tokens is what merging
 yields exactly if every two neighbours in it would stay apart on their own. So a
-transducer can read bytes and follow all tokens that may be in progress. Its states are
-sets of such possibilities; they are worked out when first reached and then remembered.
-A token is emitted once every possibility agrees on it, which takes at most as many
-further bytes as the longest token has.
+transducer can read bytes and follow the tokens in progress: its state is the last whole
+token and the place in the tree of tokens that the bytes since then lead to.
 
-Texts are cut at plain spaces before the split pattern runs. No piece of the pattern
-reaches across such a place, and words repeat, so most are looked up, not encoded.
+Many pieces are read side by side, as arrays. Texts are cut before words first. No piece of
+the split pattern reaches across such a place, and words repeat, so most are looked up.
 
 Encoded ids are packed as little-endian unsigned 32-bit integers. Defined results for
 unusual input: NULL and empty texts have no ids and decode to an empty text; bytes that
@@ -35,10 +33,15 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _PLAIN_SPACE = re.compile(r"(?<=\S) (?=\S)")
+# A space before a visible character always begins a piece of the usual pattern.
+_WORD_START = re.compile(r" (?=\S)")
 # Bounds on what a worker remembers, in entries; beyond them it starts afresh.
 KEPT_WORDS = 500_000
-KEPT_STATES = 200_000
-KEPT_PAIRS = 600_000
+KEPT_PAIRS = 1 << 20
+KEPT_CODES = 200_000
+# Pieces from this length on are encoded one by one, and such words are not remembered.
+LONG_PIECE = 60
+PIECES_AT_ONCE = 10_000
 IDS_AT_ONCE = 4096
 ROWS_AT_ONCE = 256
 
@@ -93,28 +96,23 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {i: t for t, i in ranks.items()}
-        # The tokens as a tree: next node by byte, and the token that ends at a node.
-        self._next: list[dict[int, int]] = [{}]
-        self._token: list[int | None] = [None]
-        for token, number in ranks.items():
-            node = 0
-            for byte in token:
-                if byte not in self._next[node]:
-                    self._next[node][byte] = len(self._next)
-                    self._next.append({})
-                    self._token.append(None)
-                node = self._next[node][byte]
-            self._token[node] = number
+        # The tokens as a tree: the next node by node and byte. A node that ends a token has its id;
+        # the others, the root first, are numbered from `_root` on.
+        self._root = max(self.tokens, default=-1) + 1
+        nodes = {b"": self._root, **ranks}
+        for token in ranks:
+            while (token := token[:-1]) not in nodes:
+                nodes[token] = self._root + len(nodes)
+        self._next = {nodes[token[:-1]] << 8 | token[-1]: node for token, node in nodes.items() if token}
+        # The same for many at once, in the order of the keys; the last one is never met.
+        self._keys = np.array([*sorted(self._next), (1 << 31) - 1], np.int32)
+        self._nodes = np.array([*map(self._next.get, self._keys[:-1].tolist()), -1], np.int32)
+        self._lengths = np.zeros(self._root, np.int32)
+        self._lengths[list(self.tokens)] = [len(token) for token in self.tokens.values()]
         self._halves: dict[int, tuple[int, int] | None] = {}
-        self._apart: dict[tuple[int | None, int], bool] = {(None, i): True for i in self.tokens}
-        self._restart()
-
-    def _restart(self) -> None:
-        # A state is a set of (last whole token, tokens not yet emitted, node of the token in progress).
-        start = ((None, (), 0),)
-        self._numbers = {start: 0}
-        self._states = [start]
-        self._moves: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
+        self._apart: dict[int, bool] = {}
+        # Pairs known to stay apart or not, as 2 * pair + answer, each at the place its number gives.
+        self._pairs = np.full(KEPT_PAIRS, -1, np.int64)
 
     def halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes `token`; None for one that starts as a single byte."""
@@ -126,83 +124,123 @@ class Transducer:
             self._halves[token] = (self.ranks[parts[0]], self.ranks[parts[1]]) if len(parts) == 2 else None
         return self._halves[token]
 
-    def stay_apart(self, left: int | None, right: int) -> bool:
+    def stay_apart(self, left: int, right: int) -> bool:
         """Whether merging the bytes of the two tokens together gives just these two.
 
         Goes back in time, undoing the latest merge first, and looks at the tokens that
         touch at the border: they would have merged if that came before either was used up."""
-        known = self._apart.get((left, right))
-        if known is None:
-            never = 1 << 62
-            a, b, a_ends, b_ends = left, right, never, never
-            while True:
-                merge = self.ranks.get(self.tokens[a] + self.tokens[b], never)
-                if merge < a_ends and merge <= b_ends and merge != never:
-                    known = False
-                    break
-                a_halves, b_halves = self.halves(a), self.halves(b)
-                if b_halves and (b >= a or not a_halves):
-                    b, b_ends = b_halves[0], b
-                elif a_halves:
-                    a, a_ends = a_halves[1], a
-                else:
-                    known = True
-                    break
-            if len(self._apart) > KEPT_PAIRS:
-                self._apart = {(None, i): True for i in self.tokens}
-            self._apart[left, right] = known
+        never = 1 << 62
+        a, b, a_ends, b_ends = left, right, never, never
+        while True:
+            merge = self.ranks.get(self.tokens[a] + self.tokens[b], never)
+            if merge < a_ends and merge <= b_ends and merge != never:
+                known = False
+                break
+            a_halves, b_halves = self.halves(a), self.halves(b)
+            if b_halves and (b >= a or not a_halves):
+                b, b_ends = b_halves[0], b
+            elif a_halves:
+                a, a_ends = a_halves[1], a
+            else:
+                known = True
+                break
         return known
 
-    def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """The next state and the tokens that are certain by now."""
-        next_of, token_at, apart = self._next, self._token, self._apart
-        found, ended, agreed = [], False, True
-        for last, waiting, node in self._states[state]:
-            node = next_of[node].get(byte)
-            if node is None:
-                continue
-            if next_of[node]:
-                found.append((last, waiting, node))
-                agreed = agreed and waiting
-            # Of all tokens that could end here, merging yields exactly one.
-            if not ended and (token := token_at[node]) is not None:
-                ended = apart.get((last, token))
-                if ended is None:
-                    ended = self.stay_apart(last, token)
-                if ended:
-                    found.append((token, (*waiting, token), 0))
-        emitted: tuple[int, ...] = ()
-        while agreed and all(f[1] and f[1][0] == found[0][1][0] for f in found):
-            emitted += found[0][1][:1]
-            found = [(last, waiting[1:], node) for last, waiting, node in found]
-        key = tuple(found)
-        number = self._numbers.get(key)
-        if number is None:
-            number = self._numbers[key] = len(self._states)
-            self._states.append(key)
-            self._moves.append({})
-        move = self._moves[state][byte] = (number, emitted)
-        return move
-
-    def _end(self, state: int, byte: int) -> tuple[int, ...]:
-        """The tokens still to come when `byte` is the last one."""
-        for last, waiting, node in self._states[state]:
-            token = self._token[self._next[node].get(byte, 0)]
-            if token is not None and self.stay_apart(last, token):
-                return (*waiting, token)
-        raise ValueError("the vocabulary lacks single bytes")
+    def _all_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """`stay_apart` for many pairs; those met before are looked up."""
+        pairs = left << 30 | right
+        places = (left * 40_503 + right * 2_654_435) % KEPT_PAIRS
+        answers = self._pairs[places]
+        new = np.flatnonzero(answers >> 1 != pairs)
+        if new.size:
+            asked, which = np.unique(pairs[new], return_inverse=True)
+            told = np.array([self.stay_apart(pair >> 30, pair & (1 << 30) - 1) for pair in asked.tolist()])
+            answers[new] = pairs[new] << 1 | told[which]
+            self._pairs[places[new]] = answers[new]
+        return (answers & 1).astype(bool)
+
+    def encode_all(self, pieces: list[bytes]) -> list[bytes]:
+        """The packed ids of many pieces, read side by side. None may be empty.
+
+        First all tokens are found that start anywhere. Then, from left to right, those are kept
+        that go on from the last token of what lies before them: one for each place where a token can
+        end. Going back from the end of a piece gives its tokens."""
+        if not pieces:
+            return []
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        stops = np.cumsum(lengths)
+        starts = stops - lengths
+        text = np.frombuffer(b"".join(pieces), np.uint8)
+        stop_of, offset = np.repeat(stops, lengths), np.arange(len(text)) - np.repeat(starts, lengths)
+        at, ends, node, found = np.arange(len(text)), np.arange(len(text)), np.full(len(text), self._root, np.int32), []
+        while at.size:
+            keys = node << 8 | text[ends]
+            places = np.searchsorted(self._keys, keys)
+            on = self._keys[places] == keys
+            at, ends, node = at[on], ends[on], self._nodes[places[on]]
+            whole = node < self._root
+            found.append((at[whole], ends[whole], node[whole]))
+            on = ends + 1 < stop_of[at]
+            at, ends, node = at[on], ends[on] + 1, node[on]
+        at, ends, token = (np.concatenate(parts) for parts in zip(*found))
+        order = np.argsort(offset[at], kind="stable")
+        at, ends, token = at[order], ends[order], token[order].astype(np.int64)
+        last = np.full(len(text), -1, np.int64)
+        bounds = np.searchsorted(offset[at], np.arange(lengths.max() + 1))
+        last[ends[: bounds[1]]] = token[: bounds[1]]
+        for low, high in zip(bounds[1:-1], bounds[2:]):
+            right = token[low:high]
+            apart = self._all_apart(last[at[low:high] - 1], right)
+            last[ends[low:high][apart]] = right[apart]
+        used, place, start = np.zeros(len(text), bool), stops - 1, starts
+        while place.size:
+            used[place] = True
+            place = place - self._lengths[last[place]]
+            on = place >= start
+            place, start = place[on], start[on]
+        packed = last[used].astype("<u4").tobytes()
+        cuts = [0, *(np.cumsum(used)[stops - 1] * 4).tolist()]
+        return [packed[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def encode(self, piece: bytes) -> list[int]:
         """The ids of a piece of at least one byte."""
-        if len(self._states) > KEPT_STATES:
-            self._restart()
+        if (token := self.ranks.get(piece)) is not None:
+            return [token]
+        next_of, root = self._next.get, self._root
         ids: list[int] = []
-        state, moves = 0, self._moves
-        for byte in piece[:-1]:
-            state, emitted = moves[state].get(byte) or self._move(state, byte)
-            if emitted:
-                ids += emitted
-        ids += self._end(state, piece[-1])
+        at, size, dead = 0, len(piece), set()
+        while at < size:
+            # Read on to the end of the longest token that starts here.
+            node, token, end = root, None, at
+            for place in range(at, size):
+                node = next_of(node << 8 | piece[place])
+                if node is None:
+                    break
+                if node < root:
+                    token, end = node, place + 1
+            while True:
+                if token is not None and end not in dead:
+                    if not ids:
+                        break
+                    pair = ids[-1] << 30 | token
+                    if pair not in self._apart:
+                        if len(self._apart) >= KEPT_PAIRS // 4:
+                            self._apart.clear()
+                        self._apart[pair] = self.stay_apart(ids[-1], token)
+                    if self._apart[pair]:
+                        break
+                if end > at:
+                    end -= 1
+                    token = self.ranks.get(piece[at:end])
+                elif ids:
+                    # No way leads on from here, whatever came before: shorten the token before.
+                    dead.add(at)
+                    end, token = at, None
+                    at -= len(self.tokens[ids.pop()])
+                else:
+                    raise ValueError("the vocabulary lacks single bytes")
+            ids.append(token)
+            at = end
         return ids
 
 
@@ -211,22 +249,57 @@ def read_ranks(rank_file: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-class Encoder(WordMemo):
-    """Packed token ids of texts."""
+class Encoder:
+    """Packed token ids of texts.
 
-    def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
-        super().__init__()
+    The words of many texts are encoded side by side, each once. The last `kept` of them and as
+    many before are remembered for the texts that follow."""
+
+    def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN, kept: int = KEPT_CODES):
         self.transducer = Transducer(read_ranks(rank_file))
         self.packed = {i: i.to_bytes(4, "little") for i in self.transducer.tokens}
         self.pieces, self.usual = regex.compile(pattern).findall, pattern == SPLIT_PATTERN
+        self.kept, self.codes, self.older = kept, {}, {}
 
-    def of_piece(self, text: str) -> bytes:
+    def cut(self, text: str) -> tuple[str, ...] | list[str]:
         # A word of letters alone is one piece of the usual pattern.
-        pieces = (text,) if self.usual and text[0] == " " and text[1:].isalpha() else self.pieces(text)
-        return b"".join([self.packed[i] for piece in pieces for i in self.transducer.encode(piece.encode())])
+        return (text,) if self.usual and text[0] == " " and text[1:].isalpha() else self.pieces(text)
+
+    def codes_of(self, cuts: dict[str, tuple[str, ...] | list[str]]) -> dict[str, bytes]:
+        """The packed ids of each key, whose pieces are given."""
+        ranks, packed, known, others = self.transducer.ranks, self.packed, {}, []
+        for piece in {piece for cut in cuts.values() for piece in cut}:
+            token = ranks.get(piece.encode())
+            if token is not None:
+                known[piece] = packed[token]
+            elif len(piece) < LONG_PIECE:
+                others.append(piece)
+            else:
+                known[piece] = b"".join([packed[i] for i in self.transducer.encode(piece.encode())])
+        for start in range(0, len(others), PIECES_AT_ONCE):
+            part = others[start : start + PIECES_AT_ONCE]
+            known.update(zip(part, self.transducer.encode_all([piece.encode() for piece in part])))
+        return {word: known[cut[0]] if len(cut) == 1 else b"".join([known[piece] for piece in cut]) for word, cut in cuts.items()}
+
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        parts = [_WORD_START.split(text or "") for text in texts]
+        # The first word of a text has no space before it.
+        firsts = [words.pop(0) for words in parts]
+        codes = [list(map(self.codes.get, words)) for words in parts]
+        unknown = {word for words, found in zip(parts, codes) for word, code in zip(words, found) if code is None}
+        new = {word: self.older[word] for word in unknown if word in self.older}
+        new |= self.codes_of({word: self.cut(" " + word) for word in unknown if word not in new})
+        self.codes.update((word, code) for word, code in new.items() if len(word) < LONG_PIECE)
+        if len(self.codes) > self.kept:
+            self.codes, self.older = {}, self.codes
+        first = self.codes_of({word: self.cut(word) for word in firsts if word}) | {"": b""}
+        return [
+            first[start] + b"".join([new[word] if code is None else code for word, code in zip(words, found)])
+            for start, words, found in zip(firsts, parts, codes)
+        ]
 
     def encode(self, text: str | None) -> bytes:
-        return b"".join(self.of_text(text)) if text else b""
+        return self.encode_all([text])[0]
 
 
 class Decoder:
@@ -255,8 +328,11 @@ def kept_in_worker(make: Callable[..., object], *args: bytes | str) -> object:
 def free_kept() -> None:
     """Forget what earlier tasks kept in this Python worker; for tasks that have no use for it.
 
-    Spark reuses workers, and what an encoder remembers takes hundreds of megabytes in each."""
+    Spark reuses workers, so what an encoder remembers and memory that is free but not given back
+    would stay taken in each of them."""
     _kept.clear()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def token_table(rank_file: bytes) -> dict[int, bytes]:
@@ -289,7 +365,7 @@ def encode(
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = kept_in_worker(Encoder, shared.value, pattern)
         for part in small_parts(rows):
-            ids = pa.array([encoder.encode(t) for t in part["text"].to_pylist()], pa.binary())
+            ids = pa.array(encoder.encode_all(part["text"].to_pylist()), pa.binary())
             yield pa.RecordBatch.from_arrays([part["doc_id"], ids], ["doc_id", "ids"])
         if forget:
             free_kept()

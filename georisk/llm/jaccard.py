@@ -153,6 +153,8 @@ def summaries(docs: DataFrame, length: int, text: str) -> DataFrame:
             found = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "node", "parity"])
             # Made from the integers themselves: beside a missing one, the frame holds them as rounded floats.
             yield found.assign(node=pd.array([row[2] for row in rows], dtype="Int64"))
+        frame = found = rows = None
+        free_kept()
 
     return docs.select("doc_id", F.col(text).alias("text")).mapInPandas(
         batches, "doc_id long, n_shingles long, node long, parity array<long>"
@@ -172,6 +174,8 @@ def marked(docs: DataFrame, percent: int, length: int, text: str) -> DataFrame:
                 nodes.append(xxhash.xxh3_64_intdigest(s.tobytes()) >> 1)
             node = np.repeat(np.array(nodes, np.int64), [len(m) for m in marks[1:]])
             yield pd.DataFrame({"node": node, "mark": np.concatenate(marks).view(np.int64)})
+        frame = nodes = marks = node = None
+        free_kept()
 
     return docs.select(F.col(text).alias("text")).mapInPandas(batches, "node long, mark long")
 

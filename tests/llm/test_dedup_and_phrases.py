@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+import tiktoken
 import xxhash
 from tokenizers import Tokenizer
 
@@ -235,6 +236,19 @@ def test_an_encoder_that_forgets_leaves_no_memory_behind(spark, monkeypatch):
     assert not bpe._kept
 
 
+def test_an_encoder_keeps_little_of_new_words():
+    chance = random.Random(5)
+    words = ["".join(chance.choices("abcdefghilmnoprstuy", k=10)) for _ in range(20_000)]
+    ranks = vocabulary("byte_bpe_50k.tiktoken")
+    encoder, library = bpe.Encoder(ranks), tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=bpe.read_ranks(ranks), special_tokens={})
+    tracemalloc.start()
+    ids = encoder.encode(" ".join(words))
+    kept = tracemalloc.get_traced_memory()[0] - len(ids)
+    tracemalloc.stop()
+    assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(" ".join(words))
+    assert kept < 600 * len(words), kept
+
+
 def test_counting_phrases_takes_little_memory():
     text = next(phrases.stretches("\n".join([prose(3, 50)] * 16_000), phrases.SHARD_BYTES))
     tracemalloc.start()
