@@ -15,6 +15,9 @@ of non-empty cells (bounded by the box at a given resolution), not with the acci
 rows, and adaptive execution broadcasts it when it is small and keeps a shuffle join
 with skew splitting when it is not.
 
+Where the nearest cell itself is not asked for, sums by grid row (`row_sums`) replace the
+pairs, so the cost of a probe does not grow as its circle fills with cells.
+
 Probes with a very wide search range (see WIDE_CELLS) skip the pairs altogether:
 their sums come from a tile pyramid descended along the circle's rim
 (`disk_sums`), and their nearest cell from searches that widen from a few cells
@@ -31,6 +34,7 @@ from pyspark.sql import functions as F
 from georisk.config import DEFAULT, RiskConfig
 from georisk.functions import exact_mean, haversine_km, risk_level, snap_index, tenths
 from georisk.functions.geo import centre, lat_reach_deg, lng_reach_deg
+from georisk.operators.row_sums import row_sums
 from georisk.workspace import stage
 
 PROBE_COLUMNS = ("probe_id", "lat", "lng", "radius_km", "is_valid")
@@ -112,7 +116,8 @@ def cell_tiles(cells: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
 
 def probe_ranges(probes: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Searchable probes with the cell index range their circle can touch (clipped to
-    the box), the range's width in cells and the tile level of their search."""
+    the box), the range's width in cells, the tile level of their search and whether the
+    circle may reach around a pole or the antimeridian."""
     cpd, lmax = cfg.cells_per_degree, _max_level(cfg)
     lat_lo, lat_hi, lng_lo, lng_hi = _extent(cfg)
     r = F.col("radius_km")
@@ -142,7 +147,7 @@ def probe_ranges(probes: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     )
     width = F.greatest(F.col("_hi_i") - F.col("_lo_i") + 1, F.col("_hi_j") - F.col("_lo_j") + 1)
     level = F.least(F.greatest(F.ceil(F.log2(width / F.lit(4.0))), F.lit(0)), F.lit(lmax)).cast("int")
-    return ranged.withColumns({"_width": width, "_level": level})
+    return ranged.withColumns({"_width": width, "_level": level, "_around": around | over_pole})
 
 
 def explode_tiles(ranged: DataFrame) -> DataFrame:
@@ -155,7 +160,7 @@ def explode_tiles(ranged: DataFrame) -> DataFrame:
 
 def probe_tiles(probes: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Each searchable probe once per candidate tile, with its index range."""
-    return explode_tiles(probe_ranges(probes, cfg)).drop("_width")
+    return explode_tiles(probe_ranges(probes, cfg)).drop("_width", "_around")
 
 
 def radius_pairs(probes: DataFrame, cells: DataFrame, cfg: RiskConfig = DEFAULT, shared: tuple[str, ...] = ()) -> DataFrame:
@@ -230,19 +235,11 @@ def attach_nearest(summary: DataFrame, cells: DataFrame, cfg: RiskConfig = DEFAU
     return joined.withColumn("_nearest", nearest).drop("_nk", "_nd", "_nlat", "_nlng", "_glat", "_glng", "_gacc", "_gscore")
 
 
-def summarise_pairs(
-    pairs: DataFrame,
-    keys: list[str],
-    nearest_cell: bool = True,
-    cells: DataFrame | None = None,
-    cfg: RiskConfig = DEFAULT,
-) -> DataFrame:
+def summarise_pairs(pairs: DataFrame, keys: list[str], cells: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Per probe key: cell count, exact score tenths, maximum score, totals and the
     nearest cell (smallest distance, ties by grid_lat then grid_lng), in one hash
-    aggregation; the nearest cell's figures are then looked up in `cells`.
-
-    With `nearest_cell=False` only the nearest distance is kept."""
-    measures = [
+    aggregation; the nearest cell's figures are then looked up in `cells`."""
+    out = pairs.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(tenths(F.col("risk_score"))).alias("_t"),
         F.max("risk_score").alias("_max"),
@@ -250,22 +247,23 @@ def summarise_pairs(
         F.sum("total_deaths").cast("long").alias("_deaths"),
         F.sum("total_injuries").cast("long").alias("_inj"),
         F.min("distance_km").alias("_nd"),
-    ]
-    if nearest_cell:
-        out = pairs.groupBy(*keys).agg(*measures, F.min(nearest_key(cfg)).alias("_nk"))
-        return attach_nearest(out, cells, cfg)
-    out = pairs.groupBy(*keys).agg(*measures)
+        F.min(nearest_key(cfg)).alias("_nk"),
+    )
+    return attach_nearest(out, cells, cfg)
+
+
+def summarise_rows(ranged: DataFrame, cells: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """As `summarise_pairs`, from sums by grid row; of the nearest cell only the distance is known."""
     empty = F.lit(None)
-    return out.withColumn(
-        "_nearest",
-        F.struct(
-            F.col("_nd").alias("d"),
-            empty.cast("double").alias("glat"),
-            empty.cast("double").alias("glng"),
-            empty.cast("long").alias("acc"),
-            empty.cast("double").alias("score"),
-        ),
-    ).drop("_nd")
+    nearest = F.struct(
+        F.col("_nd").alias("d"),
+        empty.cast("double").alias("glat"),
+        empty.cast("double").alias("glng"),
+        empty.cast("long").alias("acc"),
+        empty.cast("double").alias("score"),
+    )
+    sums = row_sums(ranged, cells, cfg).withColumn("_nearest", nearest)
+    return sums.select("probe_id", "_n", "_t", "_max", "_acc", "_deaths", "_inj", "_nearest")
 
 
 def wide_nearest(wide: DataFrame, cells: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
@@ -312,15 +310,20 @@ def summarise_locations(
 ) -> DataFrame:
     """Per probe with a cell in range: count, score tenths, maximum, totals, nearest.
 
-    Narrow probes (an index range under `wide_cells`) go through the tiled pair join;
+    Narrow probes (an index range under `wide_cells`) go through the tiled pair join, or
+    through sums by grid row if `nearest_cell` is False and the nearest distance is enough;
     wide ones sum whole tiles of a pyramid and find their nearest cell by widening
     rounds, so their cost follows the circle's rim rather than its area."""
     from georisk.operators.disk_sums import radius_sums
 
     ranged = probe_ranges(probes, cfg)
     is_wide = F.col("_width") >= wide_cells
-    narrow = ranged.filter(~is_wide).select(*PROBE_COLUMNS)
-    narrow_summary = summarise_pairs(radius_pairs(narrow, cells, cfg), ["probe_id"], nearest_cell, cells, cfg)
+    narrow = ranged.filter(~is_wide)
+    if nearest_cell:
+        pairs = radius_pairs(narrow.select(*PROBE_COLUMNS), cells, cfg)
+        narrow_summary = summarise_pairs(pairs, ["probe_id"], cells, cfg)
+    else:
+        narrow_summary = summarise_rows(narrow, cells, cfg)
     wide = ranged.filter(is_wide)
     if wide.limit(1).count() == 0:
         return narrow_summary

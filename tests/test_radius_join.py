@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from georisk.config import DEFAULT
-from georisk.operators import spatial
+from georisk.operators import row_sums, spatial
 from georisk.operators.grid import with_centres
 
 
@@ -124,3 +124,61 @@ def test_odd_probes_equal_brute_force(spark, ansi):
         for c in cells.collect() if _haversine(lat, lng, c.grid_lat, c.grid_lng) <= r
     }
     assert got == expected
+
+
+def _filled(spark, rng, lat_from, lng_from, side, share=1.0):
+    """A square of cells with made-up figures, a `share` of them present."""
+    rows = [
+        (lat_from + a, lng_from + b, rng.randint(1, 9), rng.randint(0, 2), rng.randint(0, 5), rng.randint(0, 1000) / 10.0)
+        for a in range(side) for b in range(side) if rng.random() < share
+    ]
+    schema = "lat_idx long, lng_idx long, total_accidents long, total_deaths long, total_injuries long, risk_score double"
+    return with_centres(spark.createDataFrame(rows, schema), DEFAULT)
+
+
+def test_row_sums_equal_pairs(spark, monkeypatch):
+    """Made-up probes over a block of cells that four tiles share, each dealt to several groups."""
+    monkeypatch.setattr(row_sums, "GROUP_STRETCHES", 500)
+    rng = random.Random(5)
+    cells = _filled(spark, rng, 2545, 12017, 30, 0.6).cache()
+    radii = [None, 0.0, -1.0, float("nan"), 0.5, 1.0, 2.0, 5.0, 12.0, 50.0]
+    # On a centre, a hair beside it, and anywhere.
+    off = [lambda: 0.0, lambda: 1e-5, lambda: -1e-5, lambda: rng.uniform(-0.005, 0.005)]
+    places = [
+        (rng.randint(2540, 2580) / 100 + rng.choice(off)(), rng.randint(12010, 12050) / 100 + rng.choice(off)(), rng.choice(radii))
+        for _ in range(400)
+    ]
+    inf = float("inf")
+    places += [(24.0, -179.0, 7000.0), (24.0, 179.5, 9000.0), (95.0, 120.0, 8000.0), (154.4, -59.7, 9.0), (25.6, 120.3, inf),
+               (inf, 120.3, 5.0), (25.6, 120.3, 1e20), (-25.6, -59.7, 20010.0), (None, 120.3, 1.0)]
+    schema = "probe_id long, lat double, lng double, radius_km double"
+    probes = spark.createDataFrame([(i, *p) for i, p in enumerate(places)], schema)
+    columns = [c for c in spatial.LOCATION_RISK_COLUMNS if not c.startswith("nearest_") or c == "nearest_distance_km"]
+    rows = lambda df: sorted(map(str, df.select(*columns).collect()))
+    got = rows(spatial.location_risk(probes, cells, nearest_cell=False))
+    assert got == rows(spatial.location_risk(probes, cells))
+    assert sum("NO_DATA" not in r for r in got) > 100
+
+
+def _joined_rows(df):
+    """Rows that the joins of an executed plan gave."""
+    def walk(node):
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return walk(node.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return walk(node.plan())
+        own = node.metrics().apply("numOutputRows").value() if name.endswith("JoinExec") else 0
+        return own + sum(walk(node.children().apply(i)) for i in range(node.children().size()))
+
+    return walk(df._jdf.queryExecution().executedPlan())
+
+
+def test_scores_without_nearest_cell_build_no_pairs(spark):
+    """On a full grid the joins give far fewer rows than there are cells in the circles."""
+    cells = _filled(spark, random.Random(2), 2400, 12050, 60)
+    probes = spark.range(100).selectExpr("id AS probe_id", "24.3D AS lat", "120.8D + id / 1000D AS lng", "20D AS radius_km")
+    scored = spatial.location_risk(probes, cells, nearest_cell=False)
+    pairs = sum(r.cells_in_radius for r in scored.collect())
+    assert pairs > 90_000
+    assert 0 < _joined_rows(scored) < pairs / 10
